@@ -103,11 +103,10 @@ def upsert_table(spark: SparkSession, folder: str) -> DataFrame:
                                          "fetched_at", "response_id")
     cut = F.lit(utc(2025, 5, 16))
     order = ["fetched_at", "response_id"]
-    b1 = rows.filter(F.col("fetched_at") < cut).withColumn("last_batch", F.lit(1))
-    b2 = rows.filter(F.col("fetched_at") >= cut).withColumn("last_batch", F.lit(2))
+    b1 = rows.filter(F.col("fetched_at") < cut).withColumns({"last_batch": F.lit(1), "first_batch": F.lit(1)})
+    b2 = rows.filter(F.col("fetched_at") >= cut).withColumns({"last_batch": F.lit(2), "first_batch": F.lit(2)})
     t1, _ = tables.merge(None, b1, ["project_id"], order)
-    t1 = t1.drop("_action").withColumn("first_batch", F.col("last_batch"))
-    t2, _ = tables.merge(t1, b2, ["project_id"], order, preserve=("first_batch",))
+    t2, _ = tables.merge(t1.drop("_action"), b2, ["project_id"], order, preserve=("first_batch",))
     return t2.select("project_id", "status", "primary_email", "city", "loss_description",
                      F.col("first_batch").cast("int"), F.col("last_batch").cast("int"))
 
@@ -119,3 +118,54 @@ def mfn_overrides(spark: SparkSession, folder: str) -> DataFrame:
 
     ok = proj.ok_events(project_parsed(spark, folder))
     return ent.mfn_overrides(ok, project_table(spark, folder))
+
+
+def _ok_project_events(spark, folder) -> DataFrame:
+    from ..operators import project as proj
+    from .project import project_parsed
+
+    return proj.ok_events(project_parsed(spark, folder))
+
+
+def enrich_media(spark: SparkSession, folder: str) -> DataFrame:
+    """File-added events matched to their project's media."""
+    from ..operators import enrich
+
+    return enrich.enrich_media(_ok_project_events(spark, folder), media_table(spark, folder))
+
+
+def enrich_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Task events resolved to task documents."""
+    from ..operators import enrich
+
+    return enrich.enrich_tasks(_ok_project_events(spark, folder), task_table(spark, folder))
+
+
+def handler_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrichment outcomes per handler."""
+    from ..operators import enrich
+
+    ev = _ok_project_events(spark, folder)
+    media = media_table(spark, folder)
+    tasks = task_table(spark, folder)
+    return enrich.handler_stats(ev, enrich.enrich_media(ev, media), enrich.enrich_tasks(ev, tasks),
+                                project_table(spark, folder))
+
+
+def media_urls_table(spark, folder) -> DataFrame:
+    from ..operators import enrich
+
+    redirects = enrich.redirect_targets(S.current(_api(spark, folder).filter(F.col("endpoint") == "media_redirect")))
+    return enrich.media_urls(media_table(spark, folder), redirects)
+
+
+def media_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloadable link per project media id."""
+    return media_urls_table(spark, folder)
+
+
+def media_download_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """One download plan per media item with a link."""
+    from ..operators import enrich
+
+    return enrich.media_download_tasks(media_table(spark, folder))
