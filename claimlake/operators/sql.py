@@ -52,7 +52,39 @@ SELECT event_id, assignment_id, "timestamp",
 FROM task_events
 """
 
+PARTITION_LAG_SQL = """
+WITH m AS (SELECT topic, "partition", "offset" FROM estimate_messages
+           UNION ALL SELECT topic, "partition", "offset" FROM project_messages),
+last AS (SELECT topic, "partition", max("offset") + 1 AS last_offset FROM m GROUP BY topic, "partition"),
+commits AS (SELECT topic, consumer_group, "partition", arg_max("offset", (committed_at, "offset")) AS checkpoint
+            FROM consumer_checkpoints GROUP BY topic, consumer_group, "partition"),
+pairs AS (SELECT DISTINCT g.topic, g.consumer_group, l."partition"
+          FROM (SELECT DISTINCT topic, consumer_group FROM consumer_checkpoints) g JOIN last l USING (topic)
+          UNION SELECT topic, consumer_group, "partition" FROM commits)
+SELECT p.topic, p.consumer_group, p."partition", l.last_offset, c.checkpoint,
+       CASE WHEN l.last_offset IS NULL THEN 0 WHEN c.checkpoint IS NULL THEN NULL
+            ELSE greatest(0, l.last_offset - c.checkpoint) END AS lag
+FROM pairs p LEFT JOIN last l USING (topic, "partition")
+LEFT JOIN commits c USING (topic, consumer_group, "partition")
+"""
+
+GROUP_LAG_SQL = """
+WITH lags AS (""" + PARTITION_LAG_SQL + """)
+SELECT consumer_group, topic,
+       CASE WHEN count(*) FILTER (WHERE lag IS NULL) > 0 THEN NULL ELSE sum(lag) END AS total_lag,
+       count(*) AS partitions, count(*) FILTER (WHERE lag IS NULL) AS unknown_partitions,
+       max(lag) AS max_partition_lag
+FROM lags GROUP BY consumer_group, topic
+UNION ALL
+SELECT consumer_group, NULL AS topic,
+       CASE WHEN count(*) FILTER (WHERE lag IS NULL) > 0 THEN NULL ELSE sum(lag) END,
+       count(*), count(*) FILTER (WHERE lag IS NULL), max(lag)
+FROM lags GROUP BY consumer_group
+"""
+
 ORACLES = {
+    "partition_lag": PARTITION_LAG_SQL,
+    "group_lag": GROUP_LAG_SQL,
     "top_rows": TOP_ROWS_SQL,
     "lenient_filter": LENIENT_FILTER_SQL,
     "offsets_at_time": OFFSETS_AT_TIME_SQL,
