@@ -169,3 +169,72 @@ def media_download_tasks(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import enrich
 
     return enrich.media_download_tasks(media_table(spark, folder))
+
+
+def custom_handlers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of handlers registered per project event type (the last registration of a type wins)."""
+    from ..operators import handlers as H
+
+    registry = H.HandlerRegistry()
+    registry.register("project_refs", ["PROJECT_CREATED", "PROJECT_MFN_ADDED"], H.id_rows("project", "project_id"))
+    registry.register("file_links", ["PROJECT_FILE_ADDED"], H.id_rows("media", "media_id"))
+    registry.register("task_refs", ["CUSTOM_TASK_ASSIGNED", "CUSTOM_TASK_COMPLETED"],
+                      H.id_rows("task", "task_assignment_id", "project_id"))
+    registry.register("video_refs", ["VIDEO_COLLABORATION_INVITE_SENT", "VIDEO_COLLABORATION_COMPLETED"],
+                      H.id_rows("video", "video_collaboration_id", "project_id"))
+    # A later registration replaces the earlier handler of this type.
+    registry.register("mfn_refs", ["PROJECT_MFN_ADDED"], H.id_rows("master_file", "master_file_name"))
+    return registry.run(_ok_project_events(spark, folder))
+
+
+# Write mode and merge keys of the seven project entity tables.
+ENTITY_TABLES = {
+    "projects": ("merge", ["project_id"]),
+    "contacts": ("append", []),
+    "media": ("append", []),
+    "tasks": ("merge", ["assignment_id"]),
+    "task_templates": ("conditional_merge", ["task_id"]),
+    "external_links": ("merge", ["link_id"]),
+    "video_collab": ("merge", ["video_collaboration_id"]),
+}
+
+
+def project_entity_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity rows each kept project event yields, per table, with its write mode and merge keys.
+
+    Events are enriched from the current snapshots (joins on project, assignment and media
+    id); merge tables count rows after collapsing per key, append tables count every row.
+    """
+    from ..operators import project as proj
+    from .project import project_kept
+
+    ev = project_kept(spark, folder).withColumn("handler", proj.handler("event_type"))
+    ev = ev.withColumn("assignment_id", F.col("task_assignment_id").try_cast("bigint"))
+    pdocs, tdocs = project_docs(spark, folder), task_docs(spark, folder)
+    projects_ev = ev.filter(F.col("handler").isin("project", "project_update")).select("project_id").distinct()
+    tasks_ev = ev.filter(F.col("handler") == "task").select("assignment_id").distinct()
+    media_ev = ev.filter(F.col("handler") == "media").select("project_id", "media_id").distinct()
+    video_ev = ev.filter(F.col("handler") == "video").select("project_id").distinct()
+    tasks = ent.task_rows(tdocs).join(tasks_ev, "assignment_id", "left_semi")
+    task_docs_used = tdocs.join(tasks.select("request_key").distinct(), "request_key", "left_semi")
+    sets = {
+        "projects": ent.project_rows(pdocs).join(projects_ev, "project_id", "left_semi"),
+        "contacts": ent.contact_rows(pdocs.join(projects_ev.withColumnRenamed("project_id", "request_key"),
+                                                "request_key", "left_semi"), task_docs_used),
+        "media": media_table(spark, folder).join(media_ev, ["project_id", "media_id"], "left_semi"),
+        "tasks": tasks,
+        "task_templates": ent.template_rows(task_docs_used),
+        "external_links": ent.link_rows(task_docs_used),
+        "video_collab": video_rows(spark, folder).join(video_ev, "project_id", "left_semi"),
+    }
+    parts = []
+    for name, rows in sets.items():
+        mode, keys = ENTITY_TABLES[name]
+        counted = (rows.select(*keys).distinct() if keys else rows.select(F.lit(1).alias("_x")))
+        parts.append(counted.agg(F.count("*").cast("bigint").alias("rows"))
+                     .select(F.lit(name).alias("table"), F.lit(mode).alias("write_mode"),
+                             F.lit(",".join(keys)).alias("merge_keys"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
