@@ -184,7 +184,12 @@ def custom_handlers(spark: SparkSession, folder: str) -> DataFrame:
                       H.id_rows("video", "video_collaboration_id", "project_id"))
     # A later registration replaces the earlier handler of this type.
     registry.register("mfn_refs", ["PROJECT_MFN_ADDED"], H.id_rows("master_file", "master_file_name"))
-    return registry.run(_ok_project_events(spark, folder))
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    # Parsed once and checkpointed: every handler branch reads the same materialised events.
+    events = _ok_project_events(spark, folder).drop("_r", "_p", "value", "key", "headers").checkpoint(eager=True)
+    return registry.run(events)
 
 
 # Write mode and merge keys of the seven project entity tables.
