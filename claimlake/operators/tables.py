@@ -106,17 +106,23 @@ def append(batch: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def lenient_filter(df: DataFrame, conditions: list[tuple[str, str, object]]) -> DataFrame:
     """AND of (column, op, literal).  With a numeric literal the column is read as a number and a
-    null or non-numeric value counts as 0; with text the comparison is exact and null never matches."""
+    null or non-numeric value counts as 0; with text the comparison is exact and null never matches.
+
+    Where the plain comparison gives the same rows (text literals, and numeric columns whose
+    stand-in 0 fails the test anyway) it is used as is, so Parquet can push it down.
+    """
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
            ">": lambda a, b: a > b, "<=": lambda a, b: a <= b, ">=": lambda a, b: a >= b}
-    pred = F.lit(True)
+    out = df
     for column, op, value in conditions:
-        if isinstance(value, (int, float)) and not isinstance(value, bool):
+        numeric_literal = isinstance(value, (int, float)) and not isinstance(value, bool)
+        numeric_column = isinstance(df.schema[column].dataType, T.NumericType)
+        if numeric_literal and not (numeric_column and not ops[op](0, value)):
             c = F.coalesce(F.col(column).try_cast("double"), F.lit(0.0))
+            out = out.filter(ops[op](c, F.lit(value)))
         else:
-            c = F.col(column)
-        pred = pred & F.coalesce(ops[op](c, F.lit(value)), F.lit(False))
-    return df.filter(pred)
+            out = out.filter(ops[op](F.col(column), F.lit(value)))
+    return out
 
 
 def top_rows(df: DataFrame, predicate: Column | None, columns: list[str], order_by: str, descending: bool,
