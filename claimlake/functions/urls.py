@@ -110,7 +110,7 @@ def blob_path(status_subtype, assignment_id, trace_id, estimate_version, url) ->
     sub, asg = col_(status_subtype), col_(assignment_id)
     file_name = (F.when(sub == "firstNoticeOfLossReceived", F.concat(asg, F.lit("_FNOL_"), parts["file"]))
                  .when(sub == "estimatePackageReceived",
-                       F.concat(asg, F.lit("_"), F.coalesce(col_(estimate_version), F.lit("unknown")), F.lit("_"),
+                       F.concat(asg, F.lit("_"), F.coalesce(F.nullif(col_(estimate_version), F.lit("")), F.lit("unknown")), F.lit("_"),
                                 parts["file"]))
                  .otherwise(F.concat(asg, F.lit("_"), parts["file"])))
     return F.concat_ws("/", sub, asg, col_(trace_id), file_name)

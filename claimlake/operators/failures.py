@@ -144,11 +144,12 @@ def open_backlog(letters: DataFrame, actions: DataFrame) -> DataFrame:
 def batches(rows: DataFrame, key: str, order: list, batch_size: int, id_col: str, time_col: str) -> DataFrame:
     """Consecutive rows per key packed into batches of at most ``batch_size``.
 
-    The row number is taken in a window over (key, order); the batch lists are then
-    bounded by ``batch_size``.
+    Positions come from ``tables.ordered_positions`` (split by day, so a hot key is not
+    sorted in one task); each batch's id list is bounded by ``batch_size``.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    numbered = rows.withColumn("_rn", F.row_number().over(w))
+    from .tables import ordered_positions
+
+    numbered = ordered_positions(rows, key, time_col, order).withColumnRenamed("position", "_rn")
     numbered = numbered.withColumn("batch_no", (F.floor((F.col("_rn") - 1) / batch_size) + 1).cast("int"))
     return numbered.groupBy(key, "batch_no").agg(
         F.count("*").cast("int").alias("batch_size"),

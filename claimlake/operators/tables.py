@@ -164,3 +164,24 @@ def conditional_latest(rows: DataFrame, key: str, version_col: str, order: list[
     pick = F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col("_seq"))
     final = candidates.groupBy(key).agg(pick.alias("_w"), F.first("first_" + id_col).alias("first_" + id_col))
     return final.select(key, "_w.*", "first_" + id_col, F.col("_w." + id_col).alias("last_" + id_col))
+
+
+def ordered_positions(df: DataFrame, key: str, time_col: str, order: list, unit: str = "day") -> DataFrame:
+    """1-based position of each row within its key, in ``order`` (which must start with ``time_col``
+    ascending, nulls last).
+
+    Rows are numbered inside (key, time bucket) windows and each bucket is offset by the
+    row counts of the key's earlier buckets, taken from a small per-(key, bucket) table.
+    A key with a very large share of the rows is thus split across its buckets instead of
+    being sorted in one task.
+    """
+    b = df.withColumn("_bucket", F.date_trunc(unit, F.col(time_col)))
+    counts = b.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+    wk = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(wk), F.lit(0))).drop("_n")
+    wb = Window.partitionBy(key, "_bucket").orderBy(*order)
+    numbered = b.withColumn("_rn", F.row_number().over(wb))
+    joined = numbered.join(offsets, [numbered[key].eqNullSafe(offsets[key]),
+                                     numbered["_bucket"].eqNullSafe(offsets["_bucket"])], "left")
+    return joined.select(*[numbered[c] for c in df.columns],
+                         (F.col("_offset") + F.col("_rn")).alias("position"))

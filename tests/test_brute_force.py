@@ -54,3 +54,33 @@ def test_event_ids_are_uuid5_of_trace(spark, data_dir):
     got = {(r.partition, r.offset): r.derived_id for r in estimate.assign_ids(spark, folder).collect()
            if r.topic == "estimate.events.raw" and r.derived_id is not None}
     assert {k: got.get(k) for k in expected} == expected
+
+
+def _iso(text):
+    if not isinstance(text, str):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return (t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_batches_match_python(spark, data_dir):
+    from claimlake.plans.failures import batch_records
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = pq.read_table(os.path.join(folder, "task_events.parquet")).to_pylist()
+    by_project = {}
+    for r in rows:
+        by_project.setdefault(r["project_id"], []).append(r)
+    expected = {}
+    for pid, rs in by_project.items():
+        rs.sort(key=lambda r: (_iso(r["timestamp"]) is None, _iso(r["timestamp"]) or dt.datetime.min,
+                               r["event_id"] is None, r["event_id"] or "", r["assignment_id"] is None,
+                               r["assignment_id"] or 0))
+        for i in range(0, len(rs), 10):
+            chunk = rs[i:i + 10]
+            expected[(pid, i // 10 + 1)] = [r["event_id"] for r in chunk]
+    got = {(r.project_id, r.batch_no): list(r.event_ids) for r in batch_records(spark, folder).collect()}
+    assert got == expected

@@ -155,3 +155,23 @@ def test_rule_conditions_two_valued_logic(spark):
     got = ev.select(*[rules.conditions(s).alias(f"c{i}") for i, s in enumerate(specs)]).collect()[0]
     assert list(got) == [False, True, True, True, False]
     assert json.dumps(specs)
+
+
+def test_ordered_positions_match_global_order(spark):
+    import random
+
+    random.seed(7)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 3 else f"k{i % 5}"
+        hours = None if i % 37 == 0 else random.randint(0, 24 * 10)
+        rows.append((key, _ts(hours) if hours is not None else None, f"e{i:04d}"))
+    df = spark.createDataFrame(rows, "k string, t timestamp, e string")
+    order = [F.col("t").asc_nulls_last(), F.col("e").asc_nulls_last()]
+    got = {(r.k, r.e): r.position for r in tables.ordered_positions(df, "k", "t", order).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] or _ts(0), r[2]))
+        for pos, r in enumerate(mine, 1):
+            expected[(key, r[2])] = pos
+    assert got == expected
