@@ -127,7 +127,7 @@ def open_backlog(letters: DataFrame, actions: DataFrame) -> DataFrame:
         .withColumn("_rep", F.lit(True))
     df = (letters.join(acks, ["topic", "partition", "offset"], "left")
           .join(replays, ["topic", "partition", "offset"], "left")
-          .join(F.broadcast(purges), "topic", "left"))
+          .join(purges, "topic", "left"))
     ack = F.coalesce(F.col("_ack"), F.lit(False))
     rep = F.coalesce(F.col("_rep"), F.lit(False))
     pur = F.coalesce(F.col("_purge_until") >= F.col("timestamp"), F.lit(False))

@@ -237,20 +237,25 @@ MITIGATION_TASK_IDS = [31021, 31022]
 
 
 def mitigation(tasks: DataFrame, image_answers: DataFrame, projects: DataFrame, media: DataFrame) -> DataFrame:
+    """Media per completed mitigation task: those its form names (an equi-join on media id) and
+    those whose description is on the fixed list (joined per project, only for listed media),
+    so no task is paired with every media row of its project."""
     t = tasks.filter(F.col("task_id").isin(MITIGATION_TASK_IDS) & (F.col("status") == "COMPLETED")) \
         .select("assignment_id", "project_id")
+    m = media.select("project_id", "media_id", "media_description", "full_download_link", "_pos")
     named = (image_answers.filter(F.col("answer_type") == "image")
              .select("assignment_id", F.explode("media_ids").alias("_mid"))
              .select("assignment_id", F.col("_mid").cast("string").alias("media_id")).distinct()
-             .withColumn("_named", F.lit(True)))
-    m = media.select("project_id", "media_id", "media_description", "full_download_link", "_pos")
-    cand = t.join(m, "project_id").join(named, ["assignment_id", "media_id"], "left")
-    cand = cand.withColumn("named_in_form", F.coalesce("_named", F.lit(False)))
-    cand = cand.filter(F.col("named_in_form") | F.col("media_description").isin(MITIGATION_DESCRIPTIONS))
+             .join(t, "assignment_id"))
+    by_name = named.join(m, ["project_id", "media_id"]).withColumn("named_in_form", F.lit(True))
+    listed = m.filter(F.col("media_description").isin(MITIGATION_DESCRIPTIONS))
+    by_list = t.join(listed, "project_id").withColumn("named_in_form", F.lit(False))
+    cand = by_name.unionByName(by_list)
     first = cand.groupBy("assignment_id", "media_id").agg(
-        F.min_by(F.struct("project_id", "media_description", "full_download_link", "named_in_form"), "_pos").alias("_m"))
+        F.min_by(F.struct("project_id", "media_description", "full_download_link"), "_pos").alias("_m"),
+        F.max(F.col("named_in_form")).alias("named_in_form"))
     p = projects.groupBy("project_id").agg(F.min_by(F.struct("master_file_name", "status"), "request_key").alias("_p"))
-    out = first.select("assignment_id", "media_id", "_m.*").join(p, "project_id", "left")
+    out = first.select("assignment_id", "media_id", "_m.*", "named_in_form").join(p, "project_id", "left")
     return out.select("assignment_id", "media_id", "project_id", F.col("_p.master_file_name").alias("master_file_name"),
                       F.col("_p.status").alias("project_status"), "media_description", "full_download_link",
                       "named_in_form")

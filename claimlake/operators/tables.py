@@ -131,12 +131,13 @@ def top_rows(df: DataFrame, predicate: Column | None, columns: list[str], order_
     out = df if predicate is None else df.filter(predicate)
     primary = F.col(order_by).desc_nulls_first() if descending else F.col(order_by).asc_nulls_first()
     order = [primary, *[F.col(t).asc_nulls_first() for t in ties]]
-    out = out.select(*columns).orderBy(*order)
+    out = out.select(*columns)
     if limit:
-        out = out.limit(limit)
+        out = out.orderBy(*order).limit(limit)
         w = Window.orderBy(*order)
         return out.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", *columns)
-    return out.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select("rank", *columns)
+    ranked = global_positions(out, order)
+    return ranked.select(F.col("position").cast("int").alias("rank"), *columns)
 
 
 def conditional_latest(rows: DataFrame, key: str, version_col: str, order: list[str], id_col: str) -> DataFrame:
@@ -166,22 +167,43 @@ def conditional_latest(rows: DataFrame, key: str, version_col: str, order: list[
     return final.select(key, "_w.*", "first_" + id_col, F.col("_w." + id_col).alias("last_" + id_col))
 
 
-def ordered_positions(df: DataFrame, key: str, time_col: str, order: list, unit: str = "day") -> DataFrame:
-    """1-based position of each row within its key, in ``order`` (which must start with ``time_col``
-    ascending, nulls last).
+def running_sum(df: DataFrame, key: str, time_col: str, order: list, value, unit: str = "day",
+                out: str = "running") -> DataFrame:
+    """Running sum of ``value`` within ``key`` up to and including each row, in ``order`` (which
+    must start with ``time_col`` ascending, nulls last).
 
-    Rows are numbered inside (key, time bucket) windows and each bucket is offset by the
-    row counts of the key's earlier buckets, taken from a small per-(key, bucket) table.
-    A key with a very large share of the rows is thus split across its buckets instead of
-    being sorted in one task.
+    Rows are summed inside (key, time bucket) windows and each bucket is offset by the sums
+    of the key's earlier buckets, taken from a small per-(key, bucket) table.  A key with a
+    very large share of the rows is thus split across its buckets instead of being sorted
+    in one task.
     """
-    b = df.withColumn("_bucket", F.date_trunc(unit, F.col(time_col)))
-    counts = b.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+    value = F.lit(value) if not isinstance(value, Column) else value
+    b = df.withColumn("_bucket", F.date_trunc(unit, F.col(time_col))).withColumn("_v", value)
+    totals = b.groupBy(key, "_bucket").agg(F.sum("_v").alias("_t"))
     wk = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(wk), F.lit(0))).drop("_n")
-    wb = Window.partitionBy(key, "_bucket").orderBy(*order)
-    numbered = b.withColumn("_rn", F.row_number().over(wb))
-    joined = numbered.join(offsets, [numbered[key].eqNullSafe(offsets[key]),
-                                     numbered["_bucket"].eqNullSafe(offsets["_bucket"])], "left")
-    return joined.select(*[numbered[c] for c in df.columns],
-                         (F.col("_offset") + F.col("_rn")).alias("position"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(wk), F.lit(0))).drop("_t")
+    wb = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = b.withColumn("_local", F.sum("_v").over(wb))
+    joined = summed.join(offsets, [summed[key].eqNullSafe(offsets[key]),
+                                   summed["_bucket"].eqNullSafe(offsets["_bucket"])], "left")
+    return joined.select(*[summed[c] for c in df.columns], (F.col("_offset") + F.col("_local")).alias(out))
+
+
+def ordered_positions(df: DataFrame, key: str, time_col: str, order: list, unit: str = "day") -> DataFrame:
+    """1-based position of each row within its key, in ``order`` (see ``running_sum``)."""
+    return running_sum(df, key, time_col, order, 1, unit, "position")
+
+
+def global_positions(df: DataFrame, order: list) -> DataFrame:
+    """1-based position of every row in a total ``order`` without a single-partition window.
+
+    The rows are range-partitioned by the sort, numbered within each sorted partition, and
+    offset by the row counts of the earlier partitions (one small row per partition).
+    """
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order)
+    local = sorted_df.withColumn("_rn", F.row_number().over(w))
+    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    return local.join(offsets, "_pid").select(*df.columns, (F.col("_offset") + F.col("_rn")).alias("position"))

@@ -175,3 +175,24 @@ def test_ordered_positions_match_global_order(spark):
         for pos, r in enumerate(mine, 1):
             expected[(key, r[2])] = pos
     assert got == expected
+
+
+def test_top_rows_without_limit_ranks_everything(spark):
+    rows = [(f"m{i}", i % 7 if i % 5 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "m string, b long").repartition(5)
+    out = tables.top_rows(df, None, ["m", "b"], "b", True, 0, ["m"]).collect()
+    expected = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    assert sorted((r.rank, r.m) for r in out) == [(i + 1, r[0]) for i, r in enumerate(expected)]
+
+
+def test_sustained_alert_fires_after_hold(spark):
+    from claimlake.operators import metrics
+
+    base = dt.datetime(2025, 5, 1, tzinfo=UTC)
+    vals = [100, 6000, 7000, 8000, 100, 9000]
+    rows = [(base + dt.timedelta(minutes=5 * i), "consumer_lag", {"topic": "t", "partition": "0"}, float(v))
+            for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "ts timestamp, name string, labels map<string,string>, value double")
+    out = metrics.sustained(df, [("LagWarn", "consumer_lag", ">", 5000.0, 600)]).collect()
+    assert [(r.started_at, r.fired_at) for r in out] == [
+        ((base + dt.timedelta(minutes=5)).replace(tzinfo=None), (base + dt.timedelta(minutes=15)).replace(tzinfo=None))]
