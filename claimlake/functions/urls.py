@@ -73,13 +73,10 @@ def is_private_address(h) -> Column:
     return private_v4 | private_v6
 
 
-def url_check(url, allowed_hosts=None) -> Column:
-    """First failed safety check: empty, no_host, bad_scheme, not_https, blocked_host,
-    private_address, not_allowed; 'ok' when all pass."""
+def url_check_parts(url, h, s, allowed_hosts=None) -> Column:
+    """First failed safety check given the URL and its (precomputed) host and scheme."""
     allowed = list(allowed_hosts or DEFAULT_ALLOWED_HOSTS)
-    u = col_(url)
-    h = host(u)
-    s = scheme(u)
+    u, h, s = col_(url), col_(h), col_(s)
     return (F.when(u == "", "empty")
             .when(h.isNull(), "no_host")
             .when(s.isNull() | ~s.isin("http", "https"), "bad_scheme")
@@ -90,6 +87,21 @@ def url_check(url, allowed_hosts=None) -> Column:
             .otherwise("ok"))
 
 
+def url_check(url, allowed_hosts=None) -> Column:
+    """First failed safety check: empty, no_host, bad_scheme, not_https, blocked_host,
+    private_address, not_allowed; 'ok' when all pass."""
+    return url_check_parts(url, host(url), scheme(url), allowed_hosts)
+
+
+def with_url_check(df, url_col: str, allowed_hosts=None, out: str = "reason"):
+    """Adds ``host`` and the check ``out``; host and scheme are extracted once per row."""
+    from .text import computed_once
+
+    parts = computed_once(df, {"_host": host(F.col(url_col)), "_scheme": scheme(F.col(url_col))})
+    return parts.withColumn(out, url_check_parts(F.col(url_col), F.col("_host"), F.col("_scheme"), allowed_hosts)) \
+        .withColumnRenamed("_host", "host").drop("_scheme")
+
+
 def file_name_parts(url) -> Column:
     """Struct(name, file_type, file) of the last path segment of a URL."""
     seg = last_segment(url)
@@ -143,10 +155,10 @@ def s3_expiry(url) -> Column:
     s3 = amz_date.isNotNull() & amz_exp.isNotNull()
     vendor = sys_date.isNotNull() & exp_ms.isNotNull()
     s3_start = F.when(amz_date.rlike(r"^\d{8}T\d{6}Z$"), F.try_to_timestamp(amz_date, F.lit("yyyyMMdd'T'HHmmss'Z'")))
-    s3_secs = F.when(amz_exp.rlike(r"^\d+$"), amz_exp.try_cast("bigint"))
+    s3_secs = F.when(F.trim(amz_exp).rlike(r"^[+-]?\d+$"), F.trim(amz_exp).try_cast("bigint"))
     s3_at = F.timestamp_micros(F.unix_micros(s3_start) + s3_secs * F.lit(1_000_000))
-    v_start = F.when(sys_date.rlike(r"^\d+$"), sys_date.try_cast("bigint"))
-    v_len = F.when(exp_ms.rlike(r"^\d+$"), exp_ms.try_cast("bigint"))
+    v_start = F.when(F.trim(sys_date).rlike(r"^[+-]?\d+$"), F.trim(sys_date).try_cast("bigint"))
+    v_len = F.when(F.trim(exp_ms).rlike(r"^[+-]?\d+$"), F.trim(exp_ms).try_cast("bigint"))
     v_at = F.timestamp_millis(v_start + v_len)
     return F.struct(
         F.when(s3, "s3").when(vendor, "vendor").otherwise("none").alias("url_type"),

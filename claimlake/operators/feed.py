@@ -68,7 +68,7 @@ def blob_plan(valid: DataFrame) -> DataFrame:
 def download_tasks(tasks: DataFrame, allowed_hosts=None) -> DataFrame:
     """Download tasks from enrichment tasks: links failing the URL checks are skipped."""
     rows = tasks.select("*", F.posexplode("attachments").alias("position", "attachment_url"))
-    rows = rows.withColumn("_check", urls.url_check(F.col("attachment_url"), allowed_hosts))
+    rows = urls.with_url_check(rows, "attachment_url", allowed_hosts, "_check").drop("host")
     ok = rows.filter(F.col("_check") == "ok")
     parts = urls.file_name_parts(F.col("attachment_url"))
     return ok.select(
@@ -89,7 +89,7 @@ def download_tasks(tasks: DataFrame, allowed_hosts=None) -> DataFrame:
 def skipped_link_counts(tasks: DataFrame, allowed_hosts=None) -> DataFrame:
     """How many links the URL checks skipped, per reason."""
     rows = tasks.select(F.explode("attachments").alias("attachment_url"))
-    return (rows.withColumn("reason", urls.url_check(F.col("attachment_url"), allowed_hosts))
+    return (urls.with_url_check(rows, "attachment_url", allowed_hosts)
             .filter(F.col("reason") != "ok").groupBy("reason").agg(F.count("*").alias("links")))
 
 

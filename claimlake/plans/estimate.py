@@ -55,9 +55,8 @@ def audit_urls(spark: SparkSession, folder: str) -> DataFrame:
     texts = F.filter(parsed["_d"]["attachments"], lambda x: F.schema_of_variant(x) == "STRING")
     links = (parsed.select(F.explode(F.transform(texts, lambda x: F.try_variant_get(x, "$", "string"))).alias("url"))
              .distinct())
-    reason = urls.url_check(F.col("url"))
-    return links.select("url", urls.host(F.col("url")).alias("host"), reason.alias("reason"),
-                        (reason == "ok").alias("valid"))
+    checked = urls.with_url_check(links, "url")
+    return checked.select("url", "host", "reason", (F.col("reason") == "ok").alias("valid"))
 
 
 def estimate_download_tasks(spark: SparkSession, folder: str) -> DataFrame:
