@@ -283,27 +283,21 @@ def outbox(ran: DataFrame, payload_cols: list[str]) -> DataFrame:
 
 
 def row_steps(events: DataFrame) -> DataFrame:
-    """Skip, map and validate steps; each row stops at its first skip or failure."""
-    skipped = F.coalesce(F.col("task_status") == "CANCELLED", F.lit(False))
-    assignee = F.col("task.assigned_to_user_id")
-    completed = F.col("task.completed_at")
-
-    def missing(c):
-        return F.col(c).isNull() | (F.col(c).cast("string") == "")
-
-    error = (F.when(missing("event_id"), "missing event_id")
-             .when(missing("project_id"), "missing project_id")
-             .when(missing("timestamp"), "missing timestamp")
-             .when(~F.coalesce(F.col("task_status").isin("ASSIGNED", "IN_PROGRESS", "COMPLETED"), F.lit(False)),
-                   "invalid task_status")
-             .when(assignee.isNotNull() & (assignee < 10000), "assignee below minimum"))
-    status = F.when(skipped, "skipped").when(error.isNotNull(), "failed").otherwise("ok")
-    return events.select(
-        "event_id", "assignment_id", "timestamp", status.alias("status"),
-        F.when(~skipped, error).alias("error"),
-        F.when(~skipped, assignee).cast("bigint").alias("assignee"),
-        F.when(~skipped, completed).alias("completed_at"),
-        F.when(~skipped, F.lit("task_events")).alias("source"))
+    """Task events through a skip / map / validate pipeline; each row stops at its first skip or failure."""
+    from . import steps
+
+    pipeline = [
+        steps.skip_if({"task_status": "CANCELLED"}),
+        steps.map_fields({"assignee": "task.assigned_to_user_id", "completed_at": "task.completed_at"},
+                         {"source": "task_events"}),
+        steps.validate(["event_id", "project_id", "timestamp"],
+                       {"task_status": {"allowed": ["ASSIGNED", "IN_PROGRESS", "COMPLETED"],
+                                        "message": "invalid task_status"},
+                        "assignee": {"min": 10000, "min_message": "assignee below minimum"}}),
+    ]
+    out = steps.run(events, pipeline)
+    return out.select("event_id", "assignment_id", "timestamp", "status", "error",
+                      F.col("assignee").cast("bigint"), "completed_at", "source")
 
 
 def lookup_join(events: DataFrame, snapshots: DataFrame, ttl_seconds: int) -> DataFrame:

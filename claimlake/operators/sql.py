@@ -36,14 +36,14 @@ SELECT event_id, assignment_id, "timestamp",
   CASE WHEN task_status = 'CANCELLED' THEN 'skipped'
        WHEN event_id IS NULL OR event_id = '' OR project_id IS NULL OR project_id = ''
             OR "timestamp" IS NULL OR "timestamp" = '' THEN 'failed'
-       WHEN task_status IS NULL OR task_status NOT IN ('ASSIGNED', 'IN_PROGRESS', 'COMPLETED') THEN 'failed'
+       WHEN task_status NOT IN ('ASSIGNED', 'IN_PROGRESS', 'COMPLETED') THEN 'failed'
        WHEN task.assigned_to_user_id IS NOT NULL AND task.assigned_to_user_id < 10000 THEN 'failed'
        ELSE 'ok' END AS status,
   CASE WHEN task_status = 'CANCELLED' THEN NULL
        WHEN event_id IS NULL OR event_id = '' THEN 'missing event_id'
        WHEN project_id IS NULL OR project_id = '' THEN 'missing project_id'
        WHEN "timestamp" IS NULL OR "timestamp" = '' THEN 'missing timestamp'
-       WHEN task_status IS NULL OR task_status NOT IN ('ASSIGNED', 'IN_PROGRESS', 'COMPLETED') THEN 'invalid task_status'
+       WHEN task_status NOT IN ('ASSIGNED', 'IN_PROGRESS', 'COMPLETED') THEN 'invalid task_status'
        WHEN task.assigned_to_user_id IS NOT NULL AND task.assigned_to_user_id < 10000 THEN 'assignee below minimum'
   END AS error,
   CASE WHEN task_status = 'CANCELLED' THEN NULL ELSE task.assigned_to_user_id END AS assignee,
