@@ -57,7 +57,7 @@ def query_param(url, name: str, case_insensitive: bool = True) -> Column:
 
 
 def _ipv4_octets(h: Column):
-    return [F.split(h, r"\.").getItem(i).cast("int") for i in range(4)]
+    return [F.get(F.split(h, r"\."), i).cast("int") for i in range(4)]
 
 
 def is_private_address(h) -> Column:

@@ -196,3 +196,17 @@ def test_sustained_alert_fires_after_hold(spark):
     out = metrics.sustained(df, [("LagWarn", "consumer_lag", ">", 5000.0, 600)]).collect()
     assert [(r.started_at, r.fired_at) for r in out] == [
         ((base + dt.timedelta(minutes=5)).replace(tzinfo=None), (base + dt.timedelta(minutes=15)).replace(tzinfo=None))]
+
+
+def test_quantiles_without_inf_bucket_are_null(spark):
+    from claimlake.operators import metrics
+
+    rates = spark.createDataFrame(
+        [("processing_duration_seconds_bucket", {"worker": "w", "le": "1.0"}, dt.date(2025, 5, 1), 5.0),
+         ("processing_duration_seconds_bucket", {"worker": "v", "le": "1.0"}, dt.date(2025, 5, 1), 4.0),
+         ("processing_duration_seconds_bucket", {"worker": "v", "le": "+Inf"}, dt.date(2025, 5, 1), 8.0)],
+        "name string, labels map<string,string>, day date, increase double")
+    got = {r.worker: (r.observations, r.p50, r.p99) for r in metrics.quantiles(rates).collect()}
+    assert got["w"] == (None, None, None)
+    # Half the observations fall in the first bucket: p50 is its upper bound; p99 is past it, so the largest finite bound.
+    assert got["v"] == (8.0, 1.0, 1.0)
