@@ -41,3 +41,19 @@ def test_ingest_stream_equals_batch(spark, data_dir):
     streamed = spark.read.parquet(os.path.join(sink, "tasks")).select("partition", "offset", "trace_id")
     batch = estimate_ingest(spark, folder).select("partition", "offset", "trace_id")
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_project_stream_equals_batch(spark, data_dir):
+    from claimlake.plans.project import project_ingest
+
+    folder = os.path.join(data_dir, "sf0.001")
+    run = tempfile.mkdtemp(prefix="claimlake-stream-")
+    src = os.path.join(run, "source")
+    os.makedirs(src)
+    shutil.copy(os.path.join(folder, "project_messages.parquet"), os.path.join(src, "part-0.parquet"))
+    sink, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+    ingest.project_event_stream(spark, src, sink, ckpt).awaitTermination()
+    cols = ["trace_id", "event_type", "project_id", "ingested_at"]
+    streamed = spark.read.parquet(os.path.join(sink, "events")).select(*cols)
+    batch = project_ingest(spark, folder).select(*cols)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
