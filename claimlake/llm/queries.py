@@ -1,13 +1,39 @@
-"""Jobs over the tables of a folder; each applies one corpus operator to its whole table."""
+"""Jobs over the tables of a folder; each applies one corpus operator to its whole table.
+
+Where an operator returns spans, texts or files, its job returns counts and digests of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.llm import jaccard_join
+from claimlake.llm import exact_dedup, jaccard_join, secrets
 from claimlake.llm.frames import read
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _spans(found: DataFrame, spans: str, base: tuple[str, ...]) -> DataFrame:
+    """Per document the count of each base kind, a digest of the base spans, and all spans."""
+    known = F.filter(F.col(spans), lambda s: s["kind"].isin(*base))
+    counts = [F.size(F.filter(F.col(spans), lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return _spans(secrets.scan(read(spark, folder, "documents")), "secrets", secrets.BASE)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    return exact_dedup.copies(read(spark, folder, "documents"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard_join.near_copies(read(spark, folder, "documents"))
