@@ -5,15 +5,16 @@ Jaccard similarity of 0.8 or more, and the join returns the connected component
 
 Candidates are found by prefix filters under several global token orders:
 
-1. By hash value, each set posts only its smallest tokens, ``prefix()`` of them.  Two linked
-   sets of similar size must then have at least ``common()`` posted tokens in common.
-2. Of its posted tokens, each set keeps the rarest ones, ranked by the number of sets that
-   post them.  It leaves out ``common() - 1`` of the most frequent, so linked sets still
-   share one.  Two rankings are used, which break ties in opposite ways.
+1. By hash value, each set posts its smallest tokens, ``prefix()`` of them.  Linked sets then
+   post at least ``common()`` tokens that the other posts too.  Sets with fewer shared tokens
+   link with nothing and drop out; most texts do.
+2. The others rank their tokens by rarity and keep the rarest.  They leave out ``common() - 1``
+   of the most frequent shared ones, so linked sets still have a kept token in common.
+   Two rankings are used, which break ties in opposite ways.
 
 Sets that share kept tokens under a ranking are in one group of that ranking.  Linked sets are in
-one group under each, so only sets whose groups agree under all orders are verified.  Texts
-that merely quote the same passage have few common tokens beside frequent ones and drop out.
+one group under each, so only sets whose groups agree under both are verified.  Texts that merely
+quote the same passage have no rare tokens in common and do not meet.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimlake.llm.components import components
@@ -30,7 +31,7 @@ from claimlake.llm.frames import saved, tasks, texts
 
 WIDTH = 5  # words in a shingle
 PERCENT = 80  # least similarity of a link
-SLACK = 15  # percent of a set's tokens posted beyond the plain prefix
+FEW, ALL = 10, PERCENT  # percent of a set's tokens posted beyond the plain prefix: to drop out, to rank
 _BLOCK_DOCS, _BLOCK_TOKENS = 256, 400_000  # sets compared at once
 _CLASS = np.uint64(0x1FF)  # the low bits of a set's key hold its size class
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -90,23 +91,23 @@ def _size_class(n: np.ndarray | int) -> np.ndarray:
     return np.floor(8 * np.log2(n)).astype(np.uint64)
 
 
-def _posted_common(size_class: np.ndarray) -> np.ndarray:
+def _posted_common(size_class: np.ndarray, slack: int) -> np.ndarray:
     """The l of a size class: two linked sets post at least the smaller l of both in common."""
-    return np.maximum(1, np.floor(SLACK / 100 * 2.0 ** (size_class / 8))).astype(np.int64)
+    return np.maximum(1, np.floor(slack / 100 * 2.0 ** (size_class / 8))).astype(np.int64)
 
 
-def common(size_class: np.ndarray) -> np.ndarray:
+def common(size_class: np.ndarray, slack: int) -> np.ndarray:
     """Posted tokens that a set shares at least with any set that it links with.
 
     The partner may be smaller by a fifth, which is under three size classes.
     """
-    return _posted_common(np.maximum(size_class.astype(np.int64) - 3, 0))
+    return _posted_common(np.maximum(size_class.astype(np.int64) - 3, 0), slack)
 
 
-def prefix(n: int) -> int:
+def prefix(n: int, slack: int) -> int:
     """How many of its ``n`` tokens a set posts."""
     needed = -(-PERCENT * n // 100)
-    return min(n, n - needed + int(_posted_common(_size_class(n))))
+    return min(n, n - needed + int(_posted_common(_size_class(n), slack)))
 
 
 def set_key(tokens: np.ndarray, seed: int = 0) -> np.uint64:
@@ -160,7 +161,7 @@ def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[new], b[new]
 
 
-def _post(buckets: int):
+def _post(buckets: int, slack: int):
     """Each distinct set posts its smallest tokens, dealt to ``buckets`` by token."""
 
     def run(batches):
@@ -171,7 +172,7 @@ def _post(buckets: int):
                 key = set_key(own)
                 if len(own) and key not in seen:
                     seen.add(key)
-                    tokens.append(own[:prefix(len(own))])
+                    tokens.append(own[:prefix(len(own), slack)])
                     owners.append(np.full(len(tokens[-1]), key))
             if tokens:
                 token = np.concatenate(tokens)
@@ -200,6 +201,12 @@ def _shared(buckets: int):
 _SHARED = pa.schema([("bucket", pa.int64()), ("owners", pa.binary()), ("ranks", pa.binary()), ("lows", pa.binary())])
 
 
+def _plausible(table: pa.Table) -> pa.Table:
+    """The sets that share as many posted tokens as a link needs."""
+    owner, count = np.unique(_unpacked(table, "owners"), return_counts=True)
+    return pa.table({"key": owner[count >= common(owner & _CLASS, FEW)].view(np.int64)})
+
+
 def _links(table: pa.Table) -> pa.Table:
     """For each set and ranking, edges to the first owners of its rarest shared tokens."""
     owner, rank, low = (_unpacked(table, x) for x in ("owners", "ranks", "lows"))
@@ -210,7 +217,7 @@ def _links(table: pa.Table) -> pa.Table:
         own = owner[order]
         first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
         count = np.diff(np.append(first, len(own)))
-        keep = count - common(own[first] & _CLASS) + 1
+        keep = count - common(own[first] & _CLASS, ALL) + 1
         kept = np.arange(len(own)) - np.repeat(first, count) < np.repeat(keep, count)
         a, b = _distinct(own[kept], low[order][kept])
         found.append(pa.table({"turn": np.full(len(a), turn, np.int32), "a": a.view(np.int64), "b": b.view(np.int64)}))
@@ -265,6 +272,13 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
 
 
+def _postings(rows: DataFrame, buckets: int, slack: int) -> GroupedData:
+    """Postings of shared tokens, grouped so that those of a set are together."""
+    posted = rows.select("text").mapInArrow(_post(buckets, slack), "bucket long, tokens binary, owners binary")
+    shared = posted.groupBy("bucket").applyInArrow(_shared(buckets), "bucket long, owners binary, ranks binary, lows binary")
+    return shared.groupBy("bucket")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of each row.
 
@@ -280,27 +294,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     equal = ["key", "other", "n"]
     firsts = sets.filter("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
 
-    buckets = 8 * tasks(spark)
-    packed = "bucket long, owners binary, ranks binary, lows binary"
-    edges = (rows.select("text").mapInArrow(_post(buckets), "bucket long, tokens binary, owners binary")
-             .groupBy("bucket").applyInArrow(_shared(buckets), packed)
-             .groupBy("bucket").applyInArrow(_links, "turn int, a long, b long"))
-    groups = components(edges, ["turn"])
+    buckets = tasks(spark)
+    plausible = _postings(rows, buckets, FEW).applyInArrow(_plausible, "key long")
+    firsts_left = firsts.filter("first is not null").join(plausible, "key", "left_semi")
+    rest = saved(rows.join(firsts_left.select(F.col("first").alias("doc_id"), "key", "n"), "doc_id"))
+    groups = components(_postings(rest, buckets, ALL).applyInArrow(_links, "turn int, a long, b long"), ["turn"])
     groups = groups.groupBy(F.col("node").alias("key")).agg(
         F.min(F.when(F.col("turn") == 0, F.col("component"))).alias("low"),
         F.min(F.when(F.col("turn") == 1, F.col("component"))).alias("high")).dropna()
 
-    members = firsts.filter("first is not null").join(groups, "key")
+    members = rest.join(groups, "key")
     sizes = members.groupBy("low", "high").agg(F.count("*").alias("docs"), F.sum("n").alias("tokens")).filter("docs > 1")
     blocks = F.greatest(F.ceil(F.col("docs") / _BLOCK_DOCS), F.ceil(F.col("tokens") / _BLOCK_TOKENS))
-    members = saved(members.join(sizes.withColumn("blocks", blocks), ["low", "high"]).select(
-        F.col("first").alias("doc_id"), "low", "high", "blocks"))
-    placed = rows.join(members, "doc_id")
+    placed = members.join(sizes.withColumn("blocks", blocks), ["low", "high"])
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     placed = placed.select("doc_id", "text", "low", "high", block.alias("block"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
     placed = placed.select("doc_id", "text", "low", "high", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
-    bucket = F.pmod(F.xxhash64("low", "high", "i", "j"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("low", "high", "i", "j"), F.lit(8 * buckets))
     links = placed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_verify, _EDGES)
 
     found = components(links).select(F.col("node").alias("first"), "component")
