@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import exact_dedup, jaccard_join, secrets
+from claimlake.llm import bpe, exact_dedup, jaccard_join, quality, secrets
 from claimlake.llm.frames import read
 
 
@@ -17,10 +17,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kind(kind: str):
+    return lambda s: s["kind"] == kind
+
+
 def _spans(found: DataFrame, spans: str, base: tuple[str, ...]) -> DataFrame:
     """Per document the count of each base kind, a digest of the base spans, and all spans."""
     known = F.filter(F.col(spans), lambda s: s["kind"].isin(*base))
-    counts = [F.size(F.filter(F.col(spans), lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    counts = [F.size(F.filter(F.col(spans), _of_kind(k))).cast("long").alias(f"n_{k}") for k in base]
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans"))
 
 
@@ -37,3 +41,16 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard_join.near_copies(read(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the bytes decoded from them, as digests."""
+    return bpe.round_trip(read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, by a network trained on labels that are not held out."""
+    docs = read(spark, folder, "documents")
+    scores = quality.score(docs, quality.fit(docs, read(spark, folder, "labels")))
+    return scores.select("doc_id", quality.held_out().alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
