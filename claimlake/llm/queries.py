@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import bpe, exact_dedup, jaccard_join, quality, secrets
+from claimlake.llm import (bpe, exact_dedup, fingerprints, jaccard_join, packing, pii, quality, secrets, sharding,
+                           warc)
 from claimlake.llm.frames import read
 
 
@@ -54,3 +55,30 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score(docs, quality.fit(docs, read(spark, folder, "labels")))
     return scores.select("doc_id", quality.held_out().alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return _spans(pii.find_personal_data(read(spark, folder, "documents")), "found", pii.BASE)
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprints.compare_with_edits(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives written for it."""
+    return warc.round_trip(read(spark, folder, "pages")).filter("error is null").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place in it, with nearly equal bytes in each shard."""
+    return sharding.shard(read(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
