@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -52,14 +53,11 @@ class ChunkEncoder:
         if len(self.place) > self.keep:
             self._clear()
         split = [chunks(t) for t in texts]
-        if new := list({c for parts in split for c in parts if c not in self.place}):
+        parts = list(chain.from_iterable(split))
+        if new := list(set(parts).difference(self.place)):
             self._add(new)
-        return [self._joined(parts) for parts in split]
-
-    def _joined(self, parts: list[str]) -> np.ndarray:
-        if not parts:
-            return np.empty(0, np.uint32)
         place = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
         starts, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
-        before = np.cumsum(lengths) - lengths
-        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(x) for x in split])][:-1]) if texts else []
