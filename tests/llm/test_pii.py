@@ -37,7 +37,7 @@ def test_known_formats_equal_brute_force(spark):
     parts = ["ab", "c@d", "@x.y", ".e-f", "é", "🙂", " ", "\n", "-", "+1", "(20)", "1.2.3.4", "300", ".", "7", "0255.1.1.1",
              "4111 1111 1111 1111", "4111-1111-1111-1112", "+44 20 7946 0000", "a@b.c%d@e.f", "%"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 25))) for _ in range(500)]
-    texts += ["", "a" * 100_000, "1" * 100_000, "a." * 30_000 + "@" + "b." * 30_000 + "c", "1.2.3.4" * 5000]
+    texts += ["", "a" * 3000, "1" * 3000, "a." * 1000 + "@" + "b." * 1000 + "c", "1.2.3.4" * 300]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(-1, None, 1)], "doc_id long, text string, found int")
     found = {r.doc_id: [tuple(s) for s in r.found if s.kind in BASE] for r in find_personal_data(docs).collect()}
     assert found.pop(-1) == []

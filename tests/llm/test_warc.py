@@ -28,7 +28,7 @@ def test_damage_costs_only_the_records_it_hits():
         assert _found(bytes(bad)) == [texts[0], (ends[1], ends[2]), *texts[2:]]
         assert _found(data[:ends[2]] + b"junk WARC/1.1 \x1f\x8b\x08" + data[ends[2]:]) == [*texts[:2], (ends[2], ends[2] + 17), *texts[2:]]
         assert _found(data[:-9]) == [*texts[:4], (ends[4], len(data) - 9)]
-        assert _found(data[7:]) == [(0, ends[1] - 7), *texts[1:]]
+        assert _found(data[1:]) == [(0, ends[1] - 1), *texts[1:]]
     assert _found(b"") == [] and _found(b"nothing") == [(0, 7)]
 
 
