@@ -20,8 +20,8 @@ def parse(c) -> Column:
 
 def parse_object(c) -> Column:
     """Text to VARIANT, null unless it is a JSON object."""
-    s = col_(c)
-    return F.when(F.ltrim(s).startswith("{"), F.try_parse_json(s))
+    s = F.trim(col_(c), F.lit(" \t\r\n"))
+    return F.when(s.startswith("{") & s.endswith("}"), F.try_parse_json(s))
 
 
 def get(v, path: str, typ: str = "variant") -> Column:

@@ -61,6 +61,14 @@ def cut_message(c, limit: int = 500) -> Column:
     return F.when(F.length(c) > limit, F.concat(F.substring(c, 1, limit - 3), F.lit("..."))).otherwise(c)
 
 
+def map_last_wins(entries: Column) -> Column:
+    """A map of (key, value) entries in which a repeated key keeps its last value."""
+    def last(x: Column, i: Column) -> Column:
+        return ~F.exists(F.slice(entries, i + F.lit(2), F.size(entries)), lambda later: later["key"] == x["key"])
+
+    return F.map_from_entries(F.filter(entries, last))
+
+
 def sorted_labels_key(labels) -> Column:
     """A label map as 'k=v' pairs sorted by key and joined by ','."""
     entries = F.array_sort(F.map_entries(col_(labels)))

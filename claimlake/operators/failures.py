@@ -32,10 +32,11 @@ def retry_labels(retries: DataFrame, now: datetime) -> DataFrame:
     target = F.col("_h")["target_topic"]
     count_ok = strip(count_text).rlike(r"^\d+$")
     count = F.when(count_ok, strip(count_text).try_cast("int"))
+    huge = count_ok & (F.length(F.regexp_replace(strip(count_text), "^0+", "")) > 9)  # may not fit an int
     retry_at = parse_iso(sched_text)
     label = (F.when(sched_text.isNull() | target.isNull() | count_text.isNull(), "missing_header")
-             .when(count.isNull(), "bad_count")
-             .when(count > MAX_RETRY_COUNT, "exhausted")
+             .when(~count_ok, "bad_count")
+             .when(huge | (count > MAX_RETRY_COUNT), "exhausted")
              .when(retry_at.isNull(), "bad_time")
              .when(F.lit(now) < retry_at, "waiting")
              .when(~target.isin(RETRY_TARGETS), "unknown_target")
@@ -109,7 +110,8 @@ def replay_matches(candidates: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def replayed_tasks(matches: DataFrame) -> DataFrame:
-    entries = F.try_variant_get(F.col("_task"), "$", "map<string,variant>")
+    entries = F.map_filter(F.try_variant_get(F.col("_task"), "$", "map<string,variant>"),
+                           lambda k, _: ~k.isin("retry_count", "replayed_from_dlq"))
     reset = F.create_map(F.lit("retry_count"), F.parse_json(F.lit("0")),
                          F.lit("replayed_from_dlq"), F.parse_json(F.lit("true")))
     task = F.to_json(F.map_concat(entries, reset))

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 
 from ..functions import urls
 from ..functions.ids import MEDIA_ID_NAMESPACE, uuid5
-from ..functions.text import parse_iso, utf8_replace
+from ..functions.text import map_last_wins, parse_iso, utf8_replace
 from .dedup import ttl_dedup
 
 DEDUP_TTL_SECONDS = 24 * 3600
@@ -97,7 +97,7 @@ def header_map(headers) -> Column:
     """Header pairs as a text map; a repeated key keeps its last value; null gives an empty map."""
     h = F.filter(F.coalesce(headers, F.array()), lambda x: x["key"].isNotNull())
     entries = F.transform(h, lambda x: F.struct(x["key"].alias("key"), utf8_replace(x["value"]).alias("value")))
-    return F.map_from_entries(entries)
+    return map_last_wins(entries)
 
 
 def dead_letter_rows(rejected: DataFrame, error_col: str = "verdict", category: str = "permanent") -> DataFrame:

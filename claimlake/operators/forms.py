@@ -168,7 +168,7 @@ def report(answer_rows: DataFrame, images: DataFrame) -> DataFrame:
     """Answers and images regrouped by topic, with the expiry of the form's first image link."""
     a = answer_rows.withColumn("_ans", _answer_text(F.col("bool_value"), F.col("number_value"), F.col("text_value")))
     per_topic = a.groupBy("assignment_id", "topic").agg(
-        F.array_sort(F.collect_list(F.when(F.col("answer_type") != "image", F.struct(
+        F.array_sort(F.collect_list(F.when(~F.col("answer_type").eqNullSafe("image"), F.struct(
             "group_pos", "question_pos", F.col("question_text").alias("question"), F.col("_ans").alias("answer")))))
         .alias("_a"))
     answers_col = F.transform("_a", lambda x: F.struct(x["question"].alias("question"), x["answer"].alias("answer")))

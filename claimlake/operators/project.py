@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.ids import sha256_joined
-from ..functions.text import computed_once, iso_text, parse_iso, utf8
+from ..functions.text import computed_once, iso_text, parse_iso, strip, utf8
 
 # Field name pairs of a raw project event: (output / snake_case key, camelCase key).
 FIELD_KEYS = [
@@ -141,13 +141,13 @@ def clean_ids(parsed: DataFrame) -> DataFrame:
     def to_int(x: Column) -> Column:
         k = F.schema_of_variant(x)
         s = F.try_variant_get(x, "$", "string")
-        text_int = F.when(F.trim(s).rlike(r"^[+-]?\d+$"), F.trim(s).try_cast("bigint"))
+        text_int = F.when(strip(s).rlike(r"^[+-]?\d+$"), strip(s).try_cast("bigint"))
         return (F.when(k == "STRING", text_int)
                 .when(J.is_number(x), _int_part(x).try_cast("bigint")))
 
     pid = p["project_id"]
     pid_text = F.when(J.is_number(pid), _int_part(pid).cast("string")) \
-        .when(F.schema_of_variant(pid) == "STRING", F.nullif(F.trim(F.try_variant_get(pid, "$", "string")), F.lit("")))
+        .when(F.schema_of_variant(pid) == "STRING", F.nullif(strip(F.try_variant_get(pid, "$", "string")), F.lit("")))
     return parsed.filter(F.col("_r").isNotNull()).select(
         "partition", "offset",
         pid_text.alias("project_id_text"),

@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import parse_iso
-
-# A rule table larger than this is not configuration; refuse to compile it.
-MAX_RULES = 10_000
+from ..functions.text import map_last_wins, parse_iso
 
 TEXT_FIELDS = ["event_id", "event_type", "project_id", "task_status", "task_name"]
 NUMBER_FIELDS = ["task_id", "assignment_id"]
@@ -66,9 +63,7 @@ def load_rules(rules_df: DataFrame, kind: str, enabled_only: bool = True) -> lis
     df = rules_df.filter(F.col("kind") == kind)
     if enabled_only:
         df = df.filter(F.col("enabled"))
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("rule table is too large to compile")
+    rows = df.collect()  # configuration: it does not grow with the events
     out = []
     for r in rows:
         acts = _json(r["actions"])
@@ -268,8 +263,8 @@ def outbox(ran: DataFrame, payload_cols: list[str]) -> DataFrame:
     w = (Window.partitionBy("_row").orderBy("run_order", "action_pos")
          .rowsBetween(Window.unboundedPreceding, -1))
     earlier = F.collect_list(F.when(F.col("_a.type") == "add_header", F.col("_a.headers"))).over(w)
-    merged = F.aggregate(earlier, F.create_map().cast("map<string,string>"), lambda acc, h: F.map_concat(acc, h))
-    headers = F.map_concat(merged, F.coalesce(F.col("_a.headers"), F.create_map().cast("map<string,string>")))
+    own = F.coalesce(F.col("_a.headers"), F.create_map().cast("map<string,string>"))
+    headers = map_last_wins(F.flatten(F.transform(F.concat(earlier, F.array(own)), F.map_entries)))
     destination = (F.when(F.col("_a.type") == "publish", F.col("_a.topic"))
                    .when(F.col("_a.type") == "webhook", F.col("_a.url")))
     payload = F.to_json(F.struct(*[F.col(c) for c in payload_cols]))

@@ -19,7 +19,8 @@ def utc(*args) -> datetime:
 
 def estimate_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate envelopes, one per broker position, with parse verdicts."""
-    return est.parse_estimate_events(distinct_envelopes(read_envelopes(spark, folder, "estimate_messages")))
+    # Copies of a position are identical, so they are dropped after parsing, when only the columns in use move.
+    return distinct_envelopes(est.parse_estimate_events(read_envelopes(spark, folder, "estimate_messages")))
 
 
 def estimate_event_rows(spark: SparkSession, folder: str) -> DataFrame:

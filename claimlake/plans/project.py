@@ -12,8 +12,8 @@ from ..sources.tables import distinct_envelopes, read_envelopes
 
 
 def project_parsed(spark: SparkSession, folder: str) -> DataFrame:
-    env = distinct_envelopes(read_envelopes(spark, folder, "project_messages"))
-    return proj.with_trace(proj.parse_project_events(env))
+    parsed = proj.with_trace(proj.parse_project_events(read_envelopes(spark, folder, "project_messages")))
+    return distinct_envelopes(parsed)  # after parsing, so that only the columns in use move
 
 
 def parse_project_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,6 @@ latest complete version (a ``_SUCCESS`` marker is written last).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +18,21 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     tables.append(df, path, partition_by)
 
 
-def _versions(path: str) -> list[int]:
-    if not os.path.isdir(path):
+def complete_versions(spark: SparkSession, path: str, name: str = "version") -> list[int]:
+    """Numbers of the folders ``name=N`` under ``path``, on any file system, whose write has finished."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
         return []
-    out = []
-    for name in os.listdir(path):
-        if name.startswith("version=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    folders = [f.getPath() for f in files.listStatus(root) if f.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(f.getName().partition("=")[2]) for f in folders if files.exists(hadoop.Path(f, "_SUCCESS")))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest complete version of a merged table, or None when it does not exist yet."""
-    versions = _versions(path)
-    return spark.read.parquet(os.path.join(path, f"version={versions[-1]}")) if versions else None
+    versions = complete_versions(spark, path)
+    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
 
 
 def bucket(col: str, buckets: int):
@@ -53,8 +52,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[st
         target = target.drop("_bucket")
     merged, counts = tables.merge(target, changes, keys, order, preserve, nulls)
     merged = merged.drop("_action")
-    versions = _versions(path)
-    out = os.path.join(path, f"version={(versions[-1] + 1) if versions else 1}")
+    out = f"{path}/version={max(complete_versions(spark, path), default=0) + 1}"
     writer_df = merged.withColumn("_bucket", bucket(bucket_by, buckets)) if bucket_by else merged
     writer = writer_df.write.mode("overwrite")
     if bucket_by:

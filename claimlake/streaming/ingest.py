@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from ..operators import estimate as est
 from ..operators import feed
 from ..operators import project as proj
+from ..sources.sinks import complete_versions
 from ..sources.tables import ENVELOPE_SCHEMA, distinct_envelopes
 
 
 def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """A schema-checked stream of broker envelopes (a Parquet/JSON folder, or ``fmt='kafka'``)."""
+    """A schema-checked stream of broker envelopes (a Parquet/JSON folder, or a topic with ``fmt='kafka'``)."""
     reader = spark.readStream.options(**(options or {}))
     if fmt == "kafka":
-        return reader.format("kafka").load()
+        return reader.option("subscribe", source).option("includeHeaders", "true").format("kafka").load()
     return reader.schema(ENVELOPE_SCHEMA).format(fmt).load(source)
 
 
@@ -37,7 +38,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
     writer.parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, **trigger):
+def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
+                          options: dict | None = None, **trigger):
     """Continuous load of every valid estimate event into the flattened event table."""
     table, quarantine = os.path.join(sink, "events"), os.path.join(sink, "quarantine")
 
@@ -50,20 +52,18 @@ def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoin
         _write_batch(rejected.unionByName(bad_time), quarantine, batch_id)
         parsed.unpersist()
 
-    return (read_feed(spark, source).writeStream.foreachBatch(run)
+    return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _latest_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    if not os.path.isdir(state_path):
-        return None
-    versions = sorted(int(n.split("=")[1]) for n in os.listdir(state_path) if n.startswith("batch="))
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(state_path, f"batch={versions[-1]}"))
+def _earlier_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """The dedup state before ``batch_id``.  A replayed batch must not read the state that it wrote itself."""
+    earlier = [v for v in complete_versions(spark, state_path, "batch") if v < batch_id]
+    return spark.read.parquet(f"{state_path}/batch={earlier[-1]}") if earlier else None
 
 
-def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, **trigger):
+def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
+                          options: dict | None = None, **trigger):
     """Validated, 24-hour deduplicated enrichment tasks from the raw estimate feed."""
     tasks_path, rejects_path = os.path.join(sink, "tasks"), os.path.join(sink, "rejected")
     state_path = os.path.join(checkpoint, "dedup_state")
@@ -71,7 +71,7 @@ def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoi
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = est.parse_estimate_events(distinct_envelopes(batch))
         valid = feed.with_assignment(est.valid_events(parsed))
-        prior = _latest_state(spark, state_path)
+        prior = _earlier_state(spark, state_path, batch_id)
         labels = feed.dedup_valid(valid, prior)
         tasks = feed.enrichment_tasks(valid, labels)
         _write_batch(tasks, tasks_path, batch_id)
@@ -82,11 +82,12 @@ def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoi
             F.max("last_kept").alias("last_kept"))
         _write_batch(state, state_path, batch_id)
 
-    return (read_feed(spark, source).writeStream.foreachBatch(run)
+    return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, **trigger):
+def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
+                          options: dict | None = None, **trigger):
     """Ten-column project event table from the raw project feed, with quarantine of bad rows."""
     table, quarantine = os.path.join(sink, "events"), os.path.join(sink, "quarantine")
     state_path = os.path.join(checkpoint, "dedup_state")
@@ -94,7 +95,7 @@ def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = proj.with_trace(proj.parse_project_events(distinct_envelopes(batch)))
         ok = proj.ok_events(parsed)
-        prior = _latest_state(spark, state_path)
+        prior = _earlier_state(spark, state_path, batch_id)
         from ..operators.dedup import ttl_dedup
 
         labels = ttl_dedup(ok.select("trace_id", "timestamp", "partition", "offset"), "trace_id", "timestamp",
@@ -108,5 +109,5 @@ def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint
             F.max("last_kept").alias("last_kept"))
         _write_batch(state, state_path, batch_id)
 
-    return (read_feed(spark, source).writeStream.foreachBatch(run)
+    return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

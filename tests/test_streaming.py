@@ -43,6 +43,23 @@ def test_ingest_stream_equals_batch(spark, data_dir):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
+def test_replayed_batch_writes_the_same_tasks(spark, data_dir):
+    run = tempfile.mkdtemp(prefix="claimlake-stream-")
+    source = _staged(os.path.join(data_dir, "sf0.001"), run)
+    sink, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+
+    def tasks():
+        ingest.estimate_ingest_stream(spark, source, sink, ckpt).awaitTermination()
+        return sorted(spark.read.parquet(os.path.join(sink, "tasks")).select("partition", "offset", "trace_id").collect())
+
+    first = tasks()
+    # As after a crash between the writes of the batch and its commit.
+    commits = os.path.join(ckpt, "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    assert first and tasks() == first
+
+
 def test_project_stream_equals_batch(spark, data_dir):
     from claimlake.plans.project import project_ingest
 
