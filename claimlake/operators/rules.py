@@ -264,7 +264,9 @@ def outbox(ran: DataFrame, payload_cols: list[str]) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, -1))
     earlier = F.collect_list(F.when(F.col("_a.type") == "add_header", F.col("_a.headers"))).over(w)
     own = F.coalesce(F.col("_a.headers"), F.create_map().cast("map<string,string>"))
-    headers = map_last_wins(F.flatten(F.transform(F.concat(earlier, F.array(own)), F.map_entries)))
+    added = F.transform(F.concat(earlier, F.array(own)), F.map_entries)
+    per_action = per_action.withColumn("_headers", F.flatten(added))
+    headers = map_last_wins(F.col("_headers"))
     destination = (F.when(F.col("_a.type") == "publish", F.col("_a.topic"))
                    .when(F.col("_a.type") == "webhook", F.col("_a.url")))
     payload = F.to_json(F.struct(*[F.col(c) for c in payload_cols]))
