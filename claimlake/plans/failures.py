@@ -46,6 +46,20 @@ def open_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return fl.open_backlog(_letters(spark, folder), read_table(spark, folder, "dlq_actions"))
 
 
+def trace_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every estimate event's steps in order: arrival, transfers, retries, dead letters and replays."""
+    from ..operators import estimate, feed, timeline, transfers
+    from ..session import checkpoint_dir
+    from .common import estimate_parsed
+
+    labels = feed.dedup_valid(estimate.valid_events(estimate_parsed(spark, folder)))
+    results = transfers.check_contract(read_table(spark, folder, "transfer_results"))
+    results = transfers.accepted(results, "estimate", transfers.STATUSES)
+    checkpoint_dir(spark)
+    steps = timeline.trace_steps(labels, results, _retry_topics(spark, folder), read_table(spark, folder, "dlq_actions"))
+    return timeline.numbered(steps.checkpoint())
+
+
 def batch_records(spark: SparkSession, folder: str) -> DataFrame:
     """Task events packed into batches of ten per project in time order."""
     from ..functions.text import parse_iso
