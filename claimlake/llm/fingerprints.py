@@ -75,7 +75,8 @@ def following(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
     The keys are dealt out by range, and each range's last key takes the first key of the next range.
     """
-    keys = rows.select(key).dropna().distinct().repartitionByRange(tasks(rows.sparkSession), key)
+    # A plain null filter: any other would be pushed into one of two equal scans, which then could not share a shuffle.
+    keys = rows.select(key).filter(F.col(key).isNotNull()).distinct().repartitionByRange(tasks(rows.sparkSession), key)
     keys = saved(keys.withColumn("_range", F.spark_partition_id()))
     ranges = keys.groupBy("_range").agg(F.min(key).alias("_first"))  # one row for each partition
     around = Window.orderBy("_range")
