@@ -10,6 +10,8 @@ from .project import handler
 
 # Hosts of the object store: links there are fetched as they are, others may redirect.
 STORE_HOST_SUFFIXES = ["blob-store.example", "fieldphoto-store.example"]
+# Project updates that need a project lookup; the others carry all they need.
+POLICYHOLDER_EVENTS = ["POLICYHOLDER_INVITED", "POLICYHOLDER_JOINED"]
 REDIRECT_STATUSES = [301, 302, 303, 307, 308]
 
 
@@ -60,14 +62,15 @@ def handler_stats(events: DataFrame, media_outcomes: DataFrame, task_outcomes: D
     df = (routed.join(mo, ["partition", "offset"], "left").join(to, ["partition", "offset"], "left")
           .join(known, "project_id", "left"))
     h = F.col("handler")
+    needs_project = (h == "project") | F.col("event_type").isin(POLICYHOLDER_EVENTS)
     ok = (F.when(h == "media", F.col("_mo") == "matched")
           .when(h == "task", F.col("_to") == "ok")
-          .when(h.isin("project", "project_update"), F.coalesce(F.col("_known"), F.lit(False)))
+          .when(needs_project, F.coalesce(F.col("_known"), F.lit(False)))
           .otherwise(F.lit(True)))
     permanent = (F.when(h == "media", F.col("_mo") != "matched")
                  .when(h == "task", F.col("_to") == "bad_assignment").otherwise(F.lit(False)))
     lookup_key = (F.when(h == "task", F.col("_asg").cast("string"))
-                  .when(h.isin("project", "media", "video"), F.col("project_id")))
+                  .when(needs_project | h.isin("media", "video"), F.col("project_id")))
     return df.groupBy("handler").agg(
         F.count("*").cast("bigint").alias("total"),
         F.count_if(ok).cast("bigint").alias("succeeded"),

@@ -36,7 +36,10 @@ def yes_no(text: Column) -> Column:
 
 
 def answers(task_docs: DataFrame) -> DataFrame:
-    """One row per question entry of each task document's response, in form order."""
+    """One row per question entry of each task document's response, in form order.
+
+    A text that reads as yes or no gives ``bool_value`` instead of ``text_value``; ``raw_text`` keeps it.
+    """
     t = F.col("_t")
     groups = F.try_variant_get(t["response"], "$.groups", "array<variant>")
     df = task_docs.select("*", v_int(t["assignmentId"]).alias("assignment_id")).filter(groups.isNotNull())
@@ -52,7 +55,7 @@ def answers(task_docs: DataFrame) -> DataFrame:
     return df.select(
         "assignment_id", F.col("group_pos").cast("int"), F.col("question_pos").cast("int"), "group_name",
         strip(q["questionText"]).alias("question_text"), q["formControl"]["id"].alias("control_id"),
-        kind.alias("answer_type"), raw_text.alias("text_value"),
+        kind.alias("answer_type"), F.when(yes_no(raw_text).isNull(), raw_text).alias("text_value"), raw_text.alias("raw_text"),
         F.when(kind == "number", e["numberAnswer"]["value"]).alias("number_value"),
         yes_no(raw_text).alias("bool_value"),
         F.when(kind == "image", media).alias("media_ids"),
@@ -80,6 +83,13 @@ CABINET_COLUMNS = [
 ]
 
 
+def column_type(name: str) -> str:
+    """Type of a submission column: lengths and counts are numbers, findings are yes or no."""
+    if name.endswith("_lf") or name.startswith("num_"):
+        return "int"
+    return "boolean" if name.endswith(("_damaged", "_detached", "_present")) else "string"
+
+
 def completed_cabinet_docs(task_docs: DataFrame, task_id: int = CABINET_TASK_ID) -> DataFrame:
     t = F.col("_t")
     return task_docs.filter((v_int(t["taskId"]) == task_id) & (v_str(t["status"]) == "COMPLETED"))
@@ -88,37 +98,26 @@ def completed_cabinet_docs(task_docs: DataFrame, task_id: int = CABINET_TASK_ID)
 def pivot(answer_rows: DataFrame, fields: DataFrame, docs: DataFrame) -> DataFrame:
     """One wide row per completed form: mapped answers (latest in form order wins) plus task fields.
 
-    The question map is configuration; answers join it on trimmed (group, question) and each
-    column is a conditional ``max_by`` over form position, so no pivot value scan is needed.
+    Answers join the question map on trimmed (group, question).  The submission columns are fixed, so
+    each is a conditional ``max_by`` over form position, and no pivot value scan is needed.
     """
     fmap = fields.select(strip(F.col("group_name")).alias("group_name"),
                          strip(F.col("question_text")).alias("question_text"), "column_name", "answer_kind").distinct()
-    a = answer_rows.join(F.broadcast(fmap), ["group_name", "question_text"])
+    a = answer_rows.join(fmap, ["group_name", "question_text"])
     pos = F.struct("group_pos", "question_pos")
     value = (F.when(F.col("answer_kind") == "bool", F.col("bool_value").cast("string"))
              .when(F.col("answer_kind") == "int", F.when(F.col("number_value") >= 0, F.floor("number_value"))
                    .otherwise(F.ceil("number_value")).cast("string"))
-             .otherwise(F.col("text_value")))
+             .otherwise(F.col("raw_text")))
     a = a.withColumn("_val", value)
-    kinds = {r["column_name"]: r["answer_kind"] for r in fields.select("column_name", "answer_kind").distinct().collect()}
-    aggs = []
-    for c in CABINET_COLUMNS:
-        v = F.max_by(F.col("_val"), F.when(F.col("column_name") == c, pos))
-        kind = kinds.get(c, "text")
-        typed = v.cast("boolean") if kind == "bool" else v.cast("int") if kind == "int" else v
-        aggs.append(typed.alias(c))
-    raw = F.to_json(F.map_from_entries(F.collect_list(F.struct(
-        F.col("group_name"), F.struct("question_text", "answer_type", "text_value", "number_value", "bool_value")))))
+    aggs = [F.max_by(F.col("_val"), F.when(F.col("column_name") == c, pos)).try_cast(column_type(c)).alias(c)
+            for c in CABINET_COLUMNS]
     wide = a.groupBy("assignment_id").agg(*aggs)
-    raw_df = answer_rows.groupBy("assignment_id").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("group_name"), F.lit(None).cast("string")))))
-        .alias("_unused"))
     raw_df = answer_rows.groupBy("assignment_id", "group_name").agg(
-        F.array_sort(F.collect_list(F.struct("group_pos", "question_pos", "question_text", "text_value",
+        F.array_sort(F.collect_list(F.struct("group_pos", "question_pos", "question_text", F.col("raw_text").alias("text_value"),
                                              "number_value", "bool_value"))).alias("_qs"))
     raw_df = raw_df.groupBy("assignment_id").agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("group_name", "_qs")))).alias("raw_data"))
-    del raw
     t = F.col("_t")
     link = F.try_variant_get(t["externalLinkData"], "$",
                              "struct<url:variant,firstName:variant,lastName:variant,email:variant,phone:variant>")
