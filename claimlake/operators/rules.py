@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import Window
 
 from ..functions.text import map_last_wins, parse_iso
 
@@ -300,22 +301,26 @@ def row_steps(events: DataFrame) -> DataFrame:
 def lookup_join(events: DataFrame, snapshots: DataFrame, ttl_seconds: int) -> DataFrame:
     """Attach the latest snapshot valid at each event's time (fetched_at <= t < fetched_at + ttl).
 
-    The validity window is a range condition; snapshots are replicated over the days their
-    window touches and joined on (key, day), which also splits a hot key across tasks.
+    A snapshot ends where the next one of its key starts, so an event meets one at most and needs no
+    regrouping.  The join is on (key, day), and the next snapshot is found inside a day first, which
+    both split a hot key across tasks.
     """
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
-    ev = events.withColumn("_t", parse_iso(F.col("timestamp"))).withColumn("_row", F.monotonically_increasing_id())
-    snaps = snapshots.select(F.col("request_key").alias("_key"), "fetched_at", "response_id", "status_code", "body")
-    snaps = snaps.withColumn("_day", F.explode(F.sequence(F.to_date("fetched_at"), F.to_date(F.col("fetched_at") + ttl))))
-    joined = ev.withColumn("_eday", F.to_date("_t")).join(
+    snaps = snapshots.select(F.col("request_key").alias("_key"), "fetched_at", "response_id", "status_code", "body",
+                             F.to_date("fetched_at").alias("_made"))
+    days = snaps.groupBy("_key", "_made").agg(F.min("fetched_at").alias("_first"))
+    days = days.select("_key", "_made", F.lead("_first").over(Window.partitionBy("_key").orderBy("_made")).alias("_later"))
+    within = F.lead("fetched_at").over(Window.partitionBy("_key", "_made").orderBy("fetched_at", "response_id"))
+    snaps = snaps.withColumn("_next", within).join(days, ["_key", "_made"])
+    snaps = snaps.withColumn("_until", F.least(F.coalesce("_next", "_later"), F.col("fetched_at") + ttl)).filter("fetched_at < _until")
+    snaps = snaps.select("_key", "fetched_at", "_until", "status_code", "body",
+                         F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("_until"))).alias("_day"))
+    ev = events.withColumn("_t", parse_iso(F.col("timestamp")))
+    out = ev.withColumn("_eday", F.to_date("_t")).join(
         snaps, (F.col("project_id") == F.col("_key")) & (F.col("_eday") == F.col("_day"))
-        & (F.col("fetched_at") <= F.col("_t")) & (F.col("_t") < F.col("fetched_at") + ttl), "left")
-    best = F.max_by(F.struct("fetched_at", "status_code", "body"), F.struct("fetched_at", "response_id"))
-    picked = joined.groupBy("_row").agg(best.alias("_s"))
-    out = ev.join(picked, "_row", "left")
-    s = F.col("_s")
+        & (F.col("fetched_at") <= F.col("_t")) & (F.col("_t") < F.col("_until")), "left")
     failed = (F.col("project_id").isNull() | (F.col("project_id") == "") | F.col("_t").isNull()
-              | (s["status_code"] >= 400))
-    status = F.when(failed, "failed").when(s["fetched_at"].isNull(), "miss").otherwise("ok")
+              | F.coalesce(F.col("status_code") >= 400, F.lit(False)))
+    status = F.when(failed, "failed").when(F.col("fetched_at").isNull(), "miss").otherwise("ok")
     return out.select("event_id", "assignment_id", "timestamp", "project_id", status.alias("status"),
-                      F.when(status == "ok", s["body"]).alias("result"), s["fetched_at"].alias("fetched_at"))
+                      F.when(status == "ok", F.col("body")).alias("result"), "fetched_at")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from ..functions.text import parse_iso
+from ..session import checkpoint_dir
 from .dedup import ttl_dedup
 
 
@@ -200,7 +201,9 @@ def global_positions(df: DataFrame, order: list) -> DataFrame:
     The rows are range-partitioned by the sort, numbered within each sorted partition, and
     offset by the row counts of the earlier partitions (one small row per partition).
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    # Written once, since a second sort could draw other partition bounds.
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid").orderBy(*order)
     local = sorted_df.withColumn("_rn", F.row_number().over(w))
     counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
