@@ -2,10 +2,11 @@
 
 Known formats (mail addresses, IP addresses, card and phone numbers) are found by pattern.
 Starting from them, a bootstrap learns lexical patterns: the two words before a known
-identifier, and the shape of the identifier.  Patterns and the strings that they extract form a
-graph.  A pattern is as reliable as its strings, and a string as its best pattern; the scores
-are passed along the graph a few times.  Patterns that stay reliable then find identifiers that
-have no known format.  Everything runs as DataFrame functions.
+identifier, the shape of the identifier, and both together.  Patterns and the strings that they
+extract form a graph.  A pattern is as reliable as its strings, and a string as its best pattern; the
+scores are passed along the graph a few times, so that strings found by one pattern lead to others.
+Patterns that stay reliable then find identifiers that have no known format, such as policy numbers
+or written-out mail addresses.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -98,23 +99,42 @@ def _candidates(docs: DataFrame) -> DataFrame:
                        context.alias("context"), _shape(F.col("w.value")).alias("shape"), known.alias("known"))
 
 
+def _by_pattern(words: DataFrame) -> DataFrame:
+    """Each word once for every ``pattern`` that it matches: its context, its shape, and both; '' stands for any."""
+    pattern = lambda context, shape: F.struct(context.alias("context"), shape.alias("shape"))
+    context, shape, any_ = F.col("context"), F.col("shape"), F.lit("")
+    found = F.when(context == "", F.array(pattern(any_, shape))).otherwise(
+        F.array(pattern(context, shape), pattern(context, any_), pattern(any_, shape)))
+    return words.withColumn("pattern", F.explode(found)).drop("context", "shape")
+
+
 def reliable_patterns(candidates: DataFrame, rounds: int = 3, least: float = 0.5, support: int = 5) -> DataFrame:
-    """Patterns (``context``, ``shape``) whose strings are mostly personal data.
+    """Each ``pattern`` (context, shape or both) whose strings are mostly personal data.
 
     A known string scores 1, others start at 0.  In each round a pattern scores the mean of its distinct
     strings, and an unknown string takes the score of its best pattern, lowered by a tenth.  A
-    pattern needs ``support`` distinct known strings, so that one repeated passage makes none.
+    pattern needs ``support`` distinct strings that score ``least`` or more, so that one repeated passage
+    makes none.  At first only known strings do; later the strings found with them lead to further patterns.
+
+    Parts of known formats say nothing about other strings of their shape, so shapes alone are judged by
+    unknown strings.  A string such as 42 that follows all kinds of words is no identifier because it once
+    follows a reliable context: it scores 0 unless a quarter of its contexts have support.
     """
-    edges = saved(candidates.filter("context <> '' and shape <> ''").groupBy("context", "shape", "value").agg(
+    context, shape = F.col("pattern.context"), F.col("pattern.shape")
+    links = saved(_by_pattern(candidates).filter(~F.col("known") | (context != "")).groupBy("pattern", "value").agg(
         F.max(F.col("known").cast("double")).alias("seed")))
-    strings = edges.withColumn("score", F.col("seed"))
+    strings = links.withColumn("score", F.col("seed"))
     for turn in range(rounds):
-        patterns = strings.groupBy("context", "shape").agg(
-            F.avg("score").alias("trust"), F.sum("seed").alias("seeds")).filter(F.col("seeds") >= support)
+        patterns = strings.groupBy("pattern").agg(
+            F.avg("score").alias("trust"), F.count_if(F.col("score") >= least).alias("reliable")).filter(F.col("reliable") >= support)
         if turn == rounds - 1:
-            return patterns.filter(F.col("trust") >= least).select("context", "shape")
-        best = edges.join(patterns, ["context", "shape"]).groupBy("value").agg(F.max("trust").alias("trust"))
-        strings = saved(edges.join(best, "value", "left").withColumn(
+            return patterns.filter(F.col("trust") >= least).select("pattern")
+        in_context = (context != "") & (shape == "")
+        best = links.join(patterns, "pattern", "left").groupBy("value").agg(
+            F.max("trust").alias("trust"), F.count_if(in_context).alias("contexts"),
+            F.count_if(in_context & F.col("trust").isNotNull()).alias("supported"))
+        best = best.filter("trust is not null and 4 * supported >= contexts").select("value", "trust")
+        strings = saved(links.join(best, "value", "left").withColumn(
             "score", F.greatest("seed", F.coalesce(F.col("trust") * 0.9, F.lit(0.0)))).drop("trust"))
 
 
@@ -127,7 +147,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = known_formats(texts(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text")))
     words = saved(_candidates(rows))
-    added = words.filter("not known").join(reliable_patterns(words), ["context", "shape"]).groupBy("row", "start", "end").count()
+    added = _by_pattern(words.filter("not known")).join(reliable_patterns(words), "pattern").groupBy("row", "start", "end").count()
     added = added.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
         F.lit("identifier").alias("kind"), "start", "end"))).alias("more"))
     known = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -52,8 +52,22 @@ def test_contexts_of_known_identifiers_find_new_ones(spark):
     docs = spark.createDataFrame(list(enumerate(known + mail + mail[:1] + new)), "doc_id long, text string")
     found = {r.doc_id: [tuple(s) for s in r.found] for r in find_personal_data(docs).collect()}
     assert all(len(found[i]) == 1 for i in range(25))
+    assert found[25] == [("identifier", 12, 42)]
     assert found[26] == found[27] == []
 
 
+def test_found_identifiers_lead_to_further_patterns(spark):
+    mail = [f"so write to me.{i}@mail.example.com today" for i in range(12)]
+    first = [f"so write to PX-{i}-77 today" for i in range(6)]
+    again = [f"our policy number PX-{i}-77 ends" for i in range(6)]
+    last = ["our policy number 77/x9 ends", "it was PX-8-78 then", "chapter and verse 12 ends"]  # by context, by shape, not at all
+    ordinary = [f"{w} {w} 42 ends" for w in "abcdefgh"] + ["so write to 43 people"] + [f"{w} {w} 43 ends" for w in "abcdefgh"]
+    docs = spark.createDataFrame(list(enumerate(mail + first + again + last + ordinary)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.found] for r in find_personal_data(docs).collect()}
+    assert all(found[i] == ["email"] for i in range(12))
+    assert all(found[i] == ["identifier"] for i in range(12, 26))
+    assert all(found[i] == [] for i in range(26, 44) if i != 35)
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
