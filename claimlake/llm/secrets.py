@@ -69,6 +69,16 @@ def hot_windows(run: str, width: int, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _outside(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of start..end that no span covers."""
+    for a, b in sorted(spans):
+        if start < a:
+            yield start, min(a, end)
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """Start, place in ``KINDS`` and end of each secret, sorted."""
     found = []
@@ -81,10 +91,13 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         for m in pattern.finditer(text):
             if allowed.fullmatch(m[0]) or not (window := hot_windows(m[0], width, least)):
                 continue
-            start, end = m.start() + window[0], m.start() + window[1]
-            if not any(a < end and start < b for a, b in known):
-                found.append((start, KINDS.index(kind), end))
-                known.append((start, end))
+            windows = [(m.start() + window[0], m.start() + window[1])]
+            if any(a < windows[0][1] and windows[0][0] < b for a, b in known):  # judge what is left of the run
+                parts = _outside(*m.span(), [(a, b) for a, b in known if a < m.end() and m.start() < b])
+                windows = [(at + window[0], at + window[1]) for at, end in parts if not allowed.fullmatch(text[at:end])
+                           and (window := hot_windows(text[at:end], width, least))]
+            found += [(start, KINDS.index(kind), end) for start, end in windows]
+            known += windows
     return sorted(found)
 
 
@@ -92,8 +105,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allow:
     """``doc_id`` and ``secrets``, an array of (kind, start, end), for each row.
 
     Positions are code points, ends are exclusive, and spans are in order of start, then kind.
-    Matches of known formats are always listed.  Runs that look random are added where they
-    overlap no other span.  Null and empty texts have no secrets; equal rows each get a row.
+    Matches of known formats are always listed.  Runs that look random are added; where one
+    overlaps another span, each part outside it that is long and random enough by itself is.  Null and empty texts have no secrets; equal rows each get a row.
     """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -37,6 +37,18 @@ def test_spans(spark):
     assert found == {i: spans for i, (_, spans) in rows.items()}
 
 
+def test_secrets_beside_known_formats(spark):
+    rows = {
+        1: (f"{ACCESS}/{RANDOM}", [("access", 0, 20), ("entropy_base64", 20, 45)]),
+        2: (f"{RANDOM}/{ACCESS}/{RANDOM}", [("entropy_base64", 0, 25), ("access", 25, 45), ("entropy_base64", 45, 70)]),
+        3: (f"{ACCESS}/q7Zt1LxP", [("access", 0, 20)]),
+        4: (f"{ACCESS}/ThisIsALongNameWithoutDigits", [("access", 0, 20)]),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in rows.items()], "doc_id long, text string")
+    assert {r.doc_id: [tuple(s) for s in r.secrets] for r in scan(docs).collect()} == {i: spans for i, (_, spans) in rows.items()}
+    assert {r.text for r in redact(docs.filter("doc_id < 3")).collect()} == {"[SECRET]" * 2, "[SECRET]" * 3}
+
+
 def test_redaction_keeps_everything_else(spark):
     docs = spark.createDataFrame([(1, f"a token={RANDOM} b {RANDOM}", 3), (2, None, 4), (3, "clean", 5)], "doc_id long, text string, mark int")
     assert [tuple(r) for r in redact(docs).orderBy("doc_id").collect()] == [
