@@ -15,10 +15,10 @@ from claimlake.functions.text import computed_once
 from claimlake.llm.frames import saved, tasks, texts
 
 WORDS = 3
-BINS = 32
+BINS = 128  # with fewer, some half-edited texts share no pair with the original
 _PLACE = 28  # low bits of a packed value: the k-mer's place in the text
-_HASH = (1 << 63) - (1 << _PLACE)  # the bits of its hash; the top five are the bin
-_BIN = 58
+_HASH = (1 << 63) - (1 << _PLACE)  # the bits of its hash; the top seven are the bin
+_BIN = 56
 
 
 def _hash(value: Column) -> Column:
@@ -58,12 +58,17 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
         other = F.get(numbered, i + 1)
         other = F.when(_bin(other) == _bin(x), other)
         first, second = F.when(_place(other) < _place(x), other).otherwise(x), F.when(_place(other) < _place(x), x).otherwise(other)
-        return F.when(starts_bin(x, i), F.lpad(F.hex(F.xxhash64(_hash(first), _hash(second)).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+        return F.when(starts_bin(x, i), F.shiftright(F.xxhash64(_hash(first), _hash(second)), 32).cast("int"))
 
     pairs = F.filter(F.transform(numbered, pair), lambda p: p.isNotNull())
     return computed_once(df, {out: F.array_sort(F.array_distinct(pairs))}).drop("_numbered")
 
 
+def _written(pairs: str) -> Column:
+    """The pair hashes as text, eight hex digits each."""
+    return F.array_join(F.transform(pairs, lambda p: F.lpad(F.hex(p.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+
+
 def likeness(a: str, b: str) -> Column:
     """The share of equal pairs, from 0 to 1; two texts without words are alike."""
     most = F.greatest(F.size(a), F.size(b))
@@ -108,6 +113,6 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
     return edited.join(links, "doc_id").join(after, "next_id").select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", F.array_join("own", "").alias("fingerprint"),
-        F.array_join("changed", "").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", _written("own").alias("fingerprint"),
+        _written("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
         likeness("own", "next").alias("near_next"))

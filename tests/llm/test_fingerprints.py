@@ -38,6 +38,13 @@ def test_likeness_falls_with_edits_and_with_moved_passages(spark):
     assert near[3] < 0.8
 
 
+def test_half_edited_texts_stay_alike(spark):
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(200))) for i in range(400)]
+    rows = compare_with_edits(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(rows) == 400 and all(r.near_edited > 0 for r in rows)
+    assert all(len(r.fingerprint) % 8 == 0 and len(r.fingerprint) > 8 * 64 for r in rows)
+
+
 def test_repeats_are_numbered(spark):
     df = spark.createDataFrame([(0, "a b c " * 5), (1, "a b c " * 50)], "id int, text string")
     few, many = (set(r.own) for r in with_fingerprint(df, "text", "own").orderBy("id").collect())
