@@ -14,15 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.llm.chunks import ChunkEncoder
+from claimlake.llm.chunks import WordTable, flat, gather, portions
 from claimlake.llm.frames import texts
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_NONE = np.iinfo(np.int32).max
+NONE = np.iinfo(np.int32).max
 _LONG = 64  # bytes from which a row merges all its pairs of least rank at once
 _CELLS = 1 << 20  # of a matrix
 
@@ -36,6 +37,41 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
     return [token for _, token in pairs]
 
 
+class PairTable:
+    """A hash table from pairs of tokens to the token that each makes; open addressing, at most a quarter full."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
+        keys = (left.astype(np.int64) << 32) | right
+        bits = max(4, int(len(keys) * 4).bit_length())
+        self.shift, self.mask = 64 - bits, (1 << bits) - 1
+        self.keys, self.merged = np.full(1 << bits, -1, np.int64), np.full(1 << bits, NONE, np.int32)
+        slot, rest = self._slot(keys), np.arange(len(keys))
+        while len(rest):
+            free = rest[self.keys[slot[rest]] == -1]
+            self.keys[slot[free]] = keys[free]  # the last of those that want a slot gets it
+            rest = rest[self.keys[slot[rest]] != keys[rest]]
+            slot[rest] = (slot[rest] + 1) & self.mask
+        self.merged[slot] = merged
+
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        return ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(self.shift)).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, or ``NONE``."""
+        key = (left.astype(np.int64) << 32) | right
+        slot = self._slot(key)
+        found = self.keys[slot]
+        merged = np.where(found == key, self.merged[slot], NONE)
+        rest = np.nonzero((found != key) & (found != -1))
+        while len(rest[0]):
+            slot[rest] = (slot[rest] + 1) & self.mask
+            found = self.keys[slot[rest]]
+            hit = found == key[rest]
+            merged[tuple(x[hit] for x in rest)] = self.merged[slot[rest][hit]]
+            rest = tuple(x[~hit & (found != -1)] for x in rest)
+        return merged
+
+
 class Vocabulary:
     """Ranks of single bytes and of pairs of tokens."""
 
@@ -53,38 +89,7 @@ class Vocabulary:
         self.early = np.zeros(len(tokens), bool)
         self.early[a[m < a]] = True
         self.early[b[m < b]] = True
-        self._fill((a << 32) | b, m)
-
-    def _slot(self, key: np.ndarray) -> np.ndarray:
-        return ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(self.shift)).astype(np.int64)
-
-    def _fill(self, keys: np.ndarray, ranks: np.ndarray) -> None:
-        """A table with open addressing, at most a quarter full."""
-        bits = max(4, int(len(keys) * 4).bit_length())
-        self.shift, self.mask = 64 - bits, (1 << bits) - 1
-        self.keys, self.ranks = np.full(1 << bits, -1, np.int64), np.full(1 << bits, _NONE, np.int32)
-        slot, left = self._slot(keys), np.arange(len(keys))
-        while len(left):
-            free = left[self.keys[slot[left]] == -1]
-            self.keys[slot[free]] = keys[free]  # the last of those that want a slot gets it
-            left = left[self.keys[slot[left]] != keys[left]]
-            slot[left] = (slot[left] + 1) & self.mask
-        self.ranks[slot] = ranks
-
-    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of the token that each pair makes, or a very large one."""
-        key = (left.astype(np.int64) << 32) | right
-        slot = self._slot(key)
-        found = self.keys[slot]
-        ranks = np.where(found == key, self.ranks[slot], _NONE)
-        rest = np.nonzero((found != key) & (found != -1))
-        while len(rest[0]):
-            slot[rest] = (slot[rest] + 1) & self.mask
-            found = self.keys[slot[rest]]
-            hit = found == key[rest]
-            ranks[tuple(x[hit] for x in rest)] = self.ranks[slot[rest][hit]]
-            rest = tuple(x[~hit & (found != -1)] for x in rest)
-        return ranks
+        self.pairs = PairTable(a, b, m)
 
     def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each word."""
@@ -112,11 +117,11 @@ class Vocabulary:
         done: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
         rows = np.arange(len(words))
         while len(rows):
-            ranks = self.pair_ranks(ids[:, :-1], ids[:, 1:]) if ids.shape[1] > 1 else np.full((len(rows), 1), _NONE)
-            ranks[ids[:, 1:ranks.shape[1] + 1] < 0] = _NONE
+            ranks = self.pairs.find(ids[:, :-1], ids[:, 1:]) if ids.shape[1] > 1 else np.full((len(rows), 1), NONE)
+            ranks[ids[:, 1:ranks.shape[1] + 1] < 0] = NONE
             place = ranks.argmin(1)
             least = ranks[np.arange(len(rows)), place]
-            ready = least == _NONE
+            ready = least == NONE
             for row, line in zip(rows[ready], ids[ready]):
                 done[row] = line[line >= 0]
             rows, ids, ranks, place, least = (x[~ready] for x in (rows, ids, ranks, place, least))
@@ -130,7 +135,7 @@ class Vocabulary:
             gone = np.zeros(ids.shape, bool)
             gone[:, 1:] = merged[:, :-1]
             ids[gone] = -1
-            ids = _compact(ids)
+            ids = compact(ids)
         return done
 
     def _all_of_least(self, merged: np.ndarray, ranks: np.ndarray, least: np.ndarray) -> None:
@@ -143,7 +148,7 @@ class Vocabulary:
         merged[:, :-1] |= same & ((place - first) % 2 == 0)
 
 
-def _compact(ids: np.ndarray) -> np.ndarray:
+def compact(ids: np.ndarray) -> np.ndarray:
     """Move the ids of each row to its left end and drop columns that no row needs."""
     full = ids >= 0
     counts = full.sum(1)
@@ -157,20 +162,21 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, split: str = SPLIT):
         self.vocabulary, self.split = vocabulary, regex.compile(split)
-        self.encode = ChunkEncoder(self._chunks)
+        self.table = WordTable(self._words)
         self.ends = np.cumsum([0, *(len(t) for t in vocabulary.tokens)])
         self.bytes = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
 
-    def _chunks(self, parts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        return self.table.values(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+
+    def _words(self, parts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         words = [self.split.findall(p) for p in parts]
         distinct = list({w for ws in words for w in ws})
         ids = dict(zip(distinct, self.vocabulary.encode_words([w.encode() for w in distinct])))
-        return [np.concatenate([ids[w] for w in ws]) if len(ws) != 1 else ids[ws[0]] for ws in words]
+        return [flat([np.concatenate([ids[w] for w in ws]) if len(ws) != 1 else ids[ws[0]] for ws in words], np.uint32)]
 
     def decode(self, ids: np.ndarray) -> bytes:
-        lengths = self.ends[ids + 1] - self.ends[ids] if len(ids) else np.empty(0, np.int64)
-        before = np.cumsum(lengths) - lengths
-        return self.bytes[np.repeat(self.ends[ids] - before, lengths) + np.arange(lengths.sum())].tobytes() if len(ids) else b""
+        return gather(self.bytes, self.ends[ids], self.ends[ids + 1] - self.ends[ids])[0].tobytes()
 
 
 def rank_file(path: str | None = None) -> str:
@@ -185,18 +191,6 @@ def _encoder(shared) -> Encoder:
     return _encoder.kept
 
 
-def _portions(column: pd.Series, size: int = 4_000_000) -> Iterator[slice]:
-    """Runs of rows with about ``size`` characters."""
-    start = total = 0
-    for at, text in enumerate(column):
-        total += len(text)
-        if total >= size:
-            yield slice(start, at + 1)
-            start, total = at + 1, 0
-    if start < len(column):
-        yield slice(start, len(column))
-
-
 def _share(spark: SparkSession, path: str | None):
     tokens = read_ranks(spark, rank_file(path))
     return spark.sparkContext.broadcast((hashlib.sha256(b"\n".join(tokens)).hexdigest(), tokens))
@@ -209,13 +203,12 @@ def encode(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", tex
     """
     shared = _share(docs.sparkSession, path)
 
-    def run(batches):
-        for batch in batches:
-            for rows in _portions(batch["text"]):
-                part = batch.iloc[rows]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": _encoder(shared).encode(list(part["text"]))})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            ids = _encoder(shared).encode(batch["text"])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array([x.view(np.int32) for x in ids], pa.list_(pa.int32()))})
 
-    return texts(docs, id_col, text_col).mapInPandas(run, "doc_id long, ids array<int>")
+    return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -238,16 +231,14 @@ def round_trip(docs: DataFrame, path: str | None = None, id_col: str = "doc_id",
     """
     shared = _share(docs.sparkSession, path)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         decimal = [str(i) for i in range(len(encoder.vocabulary.tokens))]
-        for batch in batches:
-            for rows in _portions(batch["text"]):
-                part = batch.iloc[rows]
-                ids = encoder.encode(list(part["text"]))
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "n_tokens": [len(x) for x in ids],
-                    "ids_sha256": [hashlib.sha256(" ".join([decimal[i] for i in x.tolist()]).encode()).hexdigest() for x in ids],
-                    "decoded_sha256": [hashlib.sha256(encoder.decode(x.astype(np.int64))).hexdigest() for x in ids]})
-
-    return texts(docs, id_col, text_col).mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        for batch in portions(batches):
+            ids = encoder.encode(batch["text"])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(" ".join([decimal[i] for i in x.tolist()]).encode()).hexdigest() for x in ids], pa.string()),
+                "decoded_sha256": pa.array([hashlib.sha256(encoder.decode(x.astype(np.int64))).hexdigest() for x in ids], pa.string())})
+
+    return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

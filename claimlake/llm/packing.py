@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.chunks import ChunkEncoder
+from claimlake.llm.byte_level import ByteLevelTokenizer
+from claimlake.llm.chunks import WordTable, portions
 from claimlake.llm.frames import positions, saved, texts
 
 WINDOW = 1024
@@ -31,19 +33,12 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _encoder(definition: str) -> ChunkEncoder:
-    """One encoder for each Python worker and tokenizer."""
-    if getattr(_encoder, "of", None) != definition:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode(parts: list[str]) -> list[np.ndarray]:
-            return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-        _encoder.of, _encoder.kept = definition, ChunkEncoder(encode)
-    return _encoder.kept
+def encoder(definition: str) -> WordTable:
+    """One table of words for each Python worker and tokenizer."""
+    if getattr(encoder, "of", None) != definition:
+        tokenizer = ByteLevelTokenizer(definition, special=True)
+        encoder.of, encoder.kept = definition, WordTable(lambda words: [tokenizer(words)])
+    return encoder.kept
 
 
 def pieces(docs: DataFrame, path: str | None = None, window: int = WINDOW, keep_ids: bool = False,
@@ -57,19 +52,18 @@ def pieces(docs: DataFrame, path: str | None = None, window: int = WINDOW, keep_
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<long>" * keep_ids
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.iloc[at:at + 500], []
-                for doc, ids in zip(part["doc_id"], encode(list(part["text"]))):
-                    ids = np.append(ids, END).astype("<u4")
-                    for start in range(0, len(ids), window):
-                        own = ids[start:start + window]
-                        rows.append((doc, start, len(own), zlib.crc32(own), len(ids), *([own.astype(np.int64)] if keep_ids else [])))
-                yield pd.DataFrame(rows, columns=[x.split()[0] for x in schema.split(", ")])
-
-    return texts(docs, id_col, text_col).mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            rows = []
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(shared.value).values(batch["text"])):
+                ids = np.append(ids, END).astype("<u4")
+                for start in range(0, len(ids), window):
+                    own = ids[start:start + window]
+                    rows.append((doc, start, len(own), zlib.crc32(own), len(ids), *([own.astype(np.int64)] if keep_ids else [])))
+            types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * keep_ids
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [x.split()[0] for x in schema.split(", ")])
+
+    return texts(docs, id_col, text_col).mapInArrow(run, schema)
 
 
 def combinations(window: int, lengths: np.ndarray) -> np.ndarray:

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import (bpe, exact_dedup, fingerprints, jaccard_join, packing, pii, quality, secrets, sharding,
-                           warc)
+from claimlake.llm import (alignment, bpe, exact_dedup, fingerprints, jaccard_join, packing, pii, quality, secrets, sharding,
+                           warc, word_pieces)
 from claimlake.llm.frames import read
 
 
@@ -82,3 +82,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and place in it, with nearly equal bytes in each shard."""
     return sharding.shard(read(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual those links are."""
+    return alignment.align(read(spark, folder, "documents"))
+
+
+def word_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and the text decoded from them, as digests."""
+    return word_pieces.round_trip(read(spark, folder, "documents"))
