@@ -24,7 +24,8 @@ from claimlake.session import checkpoint_dir
 LEAST_REVISIT = 1000  # bytes from which an equal payload is stored once
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE = "urn:page:"
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION.pattern)
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
             "payload_digest string, payload binary, archive string, start long, end long, error string")
 
@@ -58,8 +59,8 @@ def _fields(lines: bytes) -> dict[str, str]:
 
 def parse(data: bytes, at: int = 0) -> tuple[Record, int]:
     """The record at ``at`` and where it ends; ValueError says which check failed."""
-    head = data.find(b"\r\n\r\n", at)
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at) or head < 0:
+    head = data.find(b"\r\n\r\n", at) if _VERSION.match(data, at) else -1
+    if head < 0:
         raise ValueError("no record header")
     headers = _fields(data[at:head])
     if not headers.get("content-length", "").isdigit():
@@ -95,6 +96,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
     """(start, end, record) of every valid record, and (start, end, reason) of every gap between them."""
     at, gap, reason = 0, None, ""
     while at < len(data):
+        if gap is None and data[at] == 0:  # padding between members
+            at += 1
+            continue
         try:
             if data.startswith(b"\x1f\x8b\x08", at):
                 content, end = _member(data, at)
@@ -104,11 +108,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
             else:
                 record, end = parse(data, at)
         except ValueError as error:
-            if gap is None and not data[at:at + 1] == b"\0":
+            if gap is None:
                 gap, reason = at, str(error)
-            if data[at:at + 1] == b"\0" and gap is None:  # padding between members
-                at += 1
-                continue
             found = _START.search(data, at + 1)
             at = found.start() if found else len(data)
             continue
