@@ -40,16 +40,15 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     kmers = F.transform(words, lambda w, i: _hash(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WORDS)])).bitwiseOR(i.cast("long")))
     df = computed_once(df, {"_kmers": F.sort_array(kmers)}).drop("_words")
 
-    # Equal k-mers are now side by side, in text order.  Where a run of them starts is kept for repeated ones only.
+    # Equal k-mers are now side by side, in text order.  Each run of them is numbered from 0.
     kmers = F.col("_kmers")
-    same = lambda x, i: _hash(F.get(kmers, i)) == _hash(x)
-    starts = F.filter(F.transform(kmers, lambda x, i: F.when(
-        F.coalesce(same(x, i + 1), F.lit(False)) & ~F.coalesce(same(x, i - 1), F.lit(False)), i)), lambda i: i.isNotNull())
-    df = computed_once(df, {"_starts": starts})
-    number = lambda x, i: F.when(F.coalesce(same(x, i - 1), F.lit(False)),
-                                 i - F.array_max(F.filter("_starts", lambda s: s <= i))).otherwise(0)
-    numbered = F.transform(kmers, lambda x, i: _hash(F.xxhash64(_hash(x), number(x, i))).bitwiseOR(_place(x)))
-    df = computed_once(df, {"_numbered": F.sort_array(numbered)}).drop("_kmers", "_starts")
+    starts = F.transform(kmers, lambda x, i: F.when(F.coalesce(_hash(F.get(kmers, i - 1)) != _hash(x), F.lit(True)), i))
+    df = computed_once(df, {"_starts": F.filter(starts, lambda i: i.isNotNull())})
+    run = lambda start, k: F.sequence(F.lit(0), F.coalesce(F.get("_starts", k + 1), F.size(kmers)) - start - 1)
+    df = computed_once(df, {"_numbers": F.when(F.size("_starts") < F.size(kmers), F.flatten(F.transform("_starts", run)))})
+    number = lambda i: F.coalesce(F.get("_numbers", i), F.lit(0))
+    numbered = F.transform(kmers, lambda x, i: _hash(F.xxhash64(_hash(x), number(i))).bitwiseOR(_place(x)))
+    df = computed_once(df, {"_numbered": F.sort_array(numbered)}).drop("_kmers", "_starts", "_numbers")
 
     numbered = F.col("_numbered")
     starts_bin = lambda x, i: F.coalesce(_bin(F.get(numbered, i - 1)) != _bin(x), F.lit(True))
@@ -101,7 +100,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = texts(docs, id_col, text_col).filter("doc_id is not null")
     prints = saved(with_fingerprint(rows.withColumn("n_chars", F.length("text")), "text", "own").select("doc_id", "n_chars", "own"))
-    links = saved(prints.join(following(prints), "doc_id"))
+    links = saved(prints.select("doc_id", "n_chars").join(following(prints), "doc_id"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
 
     # Each text sends its start to the document before it; both joins share one shuffle of the texts.
@@ -111,8 +110,9 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.expr("substring(text, 1, length(text) - wanted)"), "start").alias("edited"))
     edited = with_fingerprint(edited, "edited", "changed").select("doc_id", F.sha2("edited", 256).alias("edited_sha256"), "changed")
 
+    own = prints.select("doc_id", "own")
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return edited.join(links, "doc_id").join(after, "next_id").select(
+    return edited.join(links, "doc_id").join(own, "doc_id").join(after, "next_id").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", _written("own").alias("fingerprint"),
         _written("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
         likeness("own", "next").alias("near_next"))

@@ -40,7 +40,7 @@ def test_sample_documents_equal_the_library(spark, data_dir, library):
 def test_pair_table_finds_every_pair():
     tokens = [bytes([b]) for b in range(256)] + [b"ab", b"abc", b"bc", b"abab"]
     words = bpe.Vocabulary(tokens)
-    ranks = words.pair_ranks(np.array([97, 256, 97, 98, 256, 99]), np.array([98, 99, 258, 99, 256, 99]))
+    ranks = words.pairs.find(np.array([97, 256, 97, 98, 256, 99]), np.array([98, 99, 258, 99, 256, 99]))
     assert ranks.tolist() == [256, 257, 257, 258, 259, np.iinfo(np.int32).max]
 
 
