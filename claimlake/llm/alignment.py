@@ -31,6 +31,7 @@ from claimlake.llm.word_pieces import PieceModel, read_model
 
 KEPT = 500_000  # id pairs whose counts every task holds; the counts of rarer ones are joined
 _BLOCK = 4_000_000  # entries of a product made at once
+_PORTION = 3_000_000  # bytes of text aligned at once
 
 
 @dataclass
@@ -141,7 +142,7 @@ class _Aligner:
         self.tokenize, self.counts = _Tokenizers(byte_level, pieces), counts
         size = max(len(ends) for _, ends in self.tokenize.spelled)
         self.written = [np.array([b"%d%s" % (i, sign) for i in range(size)], object) for sign in (b",", b"|", b";")]
-        self.table = WordTable(self._align, (np.int64, np.int64, object), before=b" ", room=250_000_000)
+        self.table = WordTable(self._align, (np.int64, np.int64, object), before=b" ", room=100_000_000)
 
     def _align(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         ((a, size_a, count_a), (b, size_b, count_b)), wrong = self.tokenize(words)
@@ -201,6 +202,7 @@ def _equal_runs(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _aligner(shared) -> _Aligner:
     """One aligner for each Python worker and broadcast."""
     if getattr(_aligner, "of", None) is not shared.value:
+        _aligner.kept = None  # frees the last one first
         _aligner.of, _aligner.kept = shared.value, _Aligner(*shared.value)
     return _aligner.kept
 
@@ -215,7 +217,7 @@ def pair_counts(docs: DataFrame, byte_level: str | None = None, pieces: str | No
     shared = docs.sparkSession.sparkContext.broadcast((*_definitions(docs, byte_level, pieces), None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, _PORTION):
             _, pairs, _ = _aligner(shared).documents(batch["text"])
             found, count = distinct(np.concatenate([distinct(x)[0] for x in pairs]))
             yield pa.RecordBatch.from_pydict({"a": found >> 32, "b": found & 0xFFFFFFFF, "documents": count})
@@ -256,7 +258,7 @@ def align(docs: DataFrame, byte_level: str | None = None, pieces: str | None = N
     shared = docs.sparkSession.sparkContext.broadcast((*definitions, _frequent(counts, kept)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, _PORTION):
             numbers, rare, groups = _aligner(shared).documents(batch["text"])
             rare = [distinct(x) for x in rare]
             columns = {name: numbers[:, i] for i, name in enumerate(NUMBERS)}

@@ -15,21 +15,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
-_PORTION = 8_000_000  # bytes of text handled at once
+PORTION = 8_000_000  # bytes of text handled at once
 # Other white space, and the sign that stands for a blank in word pieces, as the last bytes of UTF-8.
 # They can continue a run of white space, so no word starts after one.
 _OTHER_SPACE = np.unique([int.from_bytes(chr(c).encode().rjust(3, b"\0"), "big") for c in (
     *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x2581)])
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``_PORTION`` bytes of ``column``, so that memory use does not follow batch sizes."""
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``size`` bytes of ``column``, so that memory use does not follow batch sizes."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(batch):
             before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + _PORTION, "right")))
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
 
