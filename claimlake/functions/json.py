@@ -14,14 +14,20 @@ from .text import col_
 
 
 def parse(c) -> Column:
-    """Text to VARIANT, null when it is not JSON."""
-    return F.try_parse_json(col_(c))
+    """Text to VARIANT, null when it is not exactly one JSON value.
+
+    Spark's parser stops after the first value.  So the text is parsed as the first item of a list that
+    ends with the text's length, and that length must still come second.
+    """
+    s = col_(c)
+    listed = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), F.length(s), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == F.length(s), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_object(c) -> Column:
     """Text to VARIANT, null unless it is a JSON object."""
     s = F.trim(col_(c), F.lit(" \t\r\n"))
-    return F.when(s.startswith("{") & s.endswith("}"), F.try_parse_json(s))
+    return F.when(s.startswith("{") & s.endswith("}"), parse(s))
 
 
 def get(v, path: str, typ: str = "variant") -> Column:

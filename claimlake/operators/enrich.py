@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import json as js
 from ..functions import urls
 from .project import handler
 
@@ -95,7 +96,7 @@ def media_urls(media: DataFrame, redirects: DataFrame) -> DataFrame:
 
 
 def redirect_targets(current_redirects: DataFrame) -> DataFrame:
-    loc = F.try_variant_get(F.try_parse_json(F.col("body")), "$.location", "string")
+    loc = js.text(js.parse("body"), "$.location")
     return (current_redirects.filter(F.col("status_code").isin(REDIRECT_STATUSES))
             .withColumn("location", loc).filter(F.col("location").isNotNull()))
 

@@ -23,10 +23,10 @@ def with_assignment(valid: DataFrame) -> DataFrame:
     return valid.filter(F.col("assignment_id").isNotNull() & (F.col("assignment_id") != ""))
 
 
-def dedup_valid(valid: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def dedup_valid(valid: DataFrame) -> DataFrame:
     """24-hour non-extending dedup per trace in (timestamp, partition, offset) order."""
     rows = valid.select("trace_id", "timestamp", "partition", "offset")
-    return ttl_dedup(rows, "trace_id", "timestamp", ["partition", "offset"], DEDUP_TTL_SECONDS, state)
+    return ttl_dedup(rows, "trace_id", "timestamp", ["partition", "offset"], DEDUP_TTL_SECONDS)
 
 
 def enrichment_tasks(valid: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,22 +4,21 @@ The same operators as the batch jobs run inside ``foreachBatch``: each micro-bat
 parsed, split into accepted and quarantined rows, and appended to Parquet tables.  The
 stream checkpoint records source progress only after a batch's writes finish, and every
 write is keyed by batch id (``replaceWhere``-style overwrite of that batch's folder), so a
-restart neither loses nor repeats rows.  The 24-hour dedup state is a table of
-(trace_id, last_kept) versions under the checkpoint folder.
+restart neither loses nor repeats rows.  The 24-hour dedup keeps its state in Spark's state store.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import estimate as est
 from ..operators import feed
 from ..operators import project as proj
-from ..sources.sinks import complete_versions
 from ..sources.tables import ENVELOPE_SCHEMA, distinct_envelopes
+from .repeats import mark_repeats
 
 
 def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -56,58 +55,44 @@ def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoin
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _earlier_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """The dedup state before ``batch_id``.  A replayed batch must not read the state that it wrote itself."""
-    earlier = [v for v in complete_versions(spark, state_path, "batch") if v < batch_id]
-    return spark.read.parquet(f"{state_path}/batch={earlier[-1]}") if earlier else None
-
-
 def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                           options: dict | None = None, **trigger):
     """Validated, 24-hour deduplicated enrichment tasks from the raw estimate feed."""
     tasks_path, rejects_path = os.path.join(sink, "tasks"), os.path.join(sink, "rejected")
-    state_path = os.path.join(checkpoint, "dedup_state")
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a second read would run the stateful step again
         parsed = est.parse_estimate_events(distinct_envelopes(batch))
-        valid = feed.with_assignment(est.valid_events(parsed))
-        prior = _earlier_state(spark, state_path, batch_id)
-        labels = feed.dedup_valid(valid, prior)
-        tasks = feed.enrichment_tasks(valid, labels)
-        _write_batch(tasks, tasks_path, batch_id)
+        _write_batch(feed.enrichment_tasks(est.valid_events(parsed), batch), tasks_path, batch_id)
         _write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"),
                      rejects_path, batch_id)
-        kept = labels.filter("kept").groupBy("trace_id").agg(F.max("timestamp").alias("last_kept"))
-        state = kept if prior is None else prior.unionByName(kept).groupBy("trace_id").agg(
-            F.max("last_kept").alias("last_kept"))
-        _write_batch(state, state_path, batch_id)
+        batch.unpersist()
 
-    return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    parsed = est.parse_estimate_events(read_feed(spark, source, fmt, options))
+    trace = F.when(F.col("assignment_id") != "", F.col("trace_id"))  # events without an assignment are skipped
+    return _deduplicated(parsed, trace, run, checkpoint, trigger)
 
 
 def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                           options: dict | None = None, **trigger):
     """Ten-column project event table from the raw project feed, with quarantine of bad rows."""
     table, quarantine = os.path.join(sink, "events"), os.path.join(sink, "quarantine")
-    state_path = os.path.join(checkpoint, "dedup_state")
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a second read would run the stateful step again
         parsed = proj.with_trace(proj.parse_project_events(distinct_envelopes(batch)))
-        ok = proj.ok_events(parsed)
-        prior = _earlier_state(spark, state_path, batch_id)
-        from ..operators.dedup import ttl_dedup
-
-        labels = ttl_dedup(ok.select("trace_id", "timestamp", "partition", "offset"), "trace_id", "timestamp",
-                           ["partition", "offset"], feed.DEDUP_TTL_SECONDS, prior)
-        kept_rows = ok.join(labels.filter("kept").select("partition", "offset"), ["partition", "offset"], "left_semi")
-        _write_batch(proj.project_event_rows(kept_rows), table, batch_id, ["event_date"])
+        kept = batch.filter("kept").select("partition", "offset")
+        _write_batch(proj.project_event_rows(proj.ok_events(parsed).join(kept, ["partition", "offset"], "left_semi")),
+                     table, batch_id, ["event_date"])
         _write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"), quarantine,
                      batch_id)
-        kept = labels.filter("kept").groupBy("trace_id").agg(F.max("timestamp").alias("last_kept"))
-        state = kept if prior is None else prior.unionByName(kept).groupBy("trace_id").agg(
-            F.max("last_kept").alias("last_kept"))
-        _write_batch(state, state_path, batch_id)
+        batch.unpersist()
 
-    return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
+    parsed = proj.with_trace(proj.parse_project_events(read_feed(spark, source, fmt, options)))
+    return _deduplicated(parsed, F.col("trace_id"), run, checkpoint, trigger)
+
+
+def _deduplicated(parsed: DataFrame, trace: Column, run, checkpoint: str, trigger: dict):
+    """Start a stream that hands each batch of envelopes, with ``kept``, to ``run``."""
+    return (mark_repeats(parsed, trace, feed.DEDUP_TTL_SECONDS).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
