@@ -108,3 +108,15 @@ def media_download_tasks(media: DataFrame) -> DataFrame:
     return m.select("media_id", "project_id", F.col("full_download_link").alias("download_url"),
                     F.concat(F.col("project_id"), F.lit("/media/"), name).alias("blob_path"), "file_type",
                     (~bad).alias("valid"), F.lit(0).cast("int").alias("retry_count"))
+
+
+VIDEO_EVENTS = ("VIDEO_COLLABORATION_INVITE_SENT", "VIDEO_COLLABORATION_COMPLETED")
+VIDEO_COLUMNS = ("video_collaboration_id", "claim_number", "session_count", "number_of_videos", "number_of_photos", "total_time_seconds")
+
+
+def enrich_video(events: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each video event with its project's session (``matched``), or without one (``no_data``), which succeeds too."""
+    sessions = videos.filter("video_collaboration_id is not null").select("project_id", *VIDEO_COLUMNS, F.lit("matched").alias("outcome"))
+    rows = events.filter(F.col("event_type").isin(*VIDEO_EVENTS)).select("partition", "offset", "event_type", "project_id")
+    return rows.join(sessions, "project_id", "left").select(
+        "partition", "offset", "event_type", "project_id", F.coalesce("outcome", F.lit("no_data")).alias("outcome"), *VIDEO_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..functions.text import computed_once
 
 # Endpoints whose documents are lists of items.
 LIST_ENDPOINTS = ["project_media", "video_collaboration"]
@@ -16,18 +17,16 @@ LIST_WRAPPERS = ["data", "media", "collaborations", "videoCollaboration"]
 def current(api: DataFrame) -> DataFrame:
     """Per (endpoint, request_key) the snapshot with the latest (fetched_at, response_id).
 
-    ``max_by`` over a struct is a partial aggregate, so a key fetched very often is
-    reduced map-side before the shuffle.
+    Only ids and times are shuffled to find it; the documents are read once it is known.
+    ``response_id`` must be unique.
     """
-    cols = [c for c in api.columns]
-    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "response_id"))
-    return api.groupBy("endpoint", "request_key").agg(latest.alias("_s")).select("_s.*")
+    latest = api.groupBy("endpoint", "request_key").agg(F.max(F.struct("fetched_at", "response_id")).alias("_s"))
+    return api.join(latest.select("_s.response_id"), "response_id", "left_semi").select(api.columns)
 
 
 def with_document(snaps: DataFrame) -> DataFrame:
     """Adds ``ok`` (2xx/3xx with a JSON body), ``_doc`` (VARIANT) and ``_items`` (array<variant>)."""
-    doc = J.parse(F.col("body"))
-    out = snaps.withColumn("_doc", doc)
+    out = computed_once(snaps, {"_doc": J.parse(F.col("body"))})
     ok = F.col("status_code").between(200, 399) & F.col("_doc").isNotNull()
     out = out.withColumn("ok", ok)
     d = F.col("_doc")

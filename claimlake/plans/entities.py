@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import enrich
 from ..operators import entities as ent
 from ..operators import snapshots as S
 from ..operators import tables
@@ -72,6 +73,14 @@ def video_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ent.video_rows(S.current_ok(_api(spark, folder), "video_collaboration"))
 
 
+def enrich_video(spark: SparkSession, folder: str) -> DataFrame:
+    """Video events matched to their project's session; events without one succeed too."""
+    from ..operators import project as proj
+    from .project import project_parsed
+
+    return enrich.enrich_video(proj.ok_events(project_parsed(spark, folder)), video_rows(spark, folder))
+
+
 def template_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Task templates after applying every snapshot in order with the modified-date condition."""
     docs = ent.task_docs(S.all_ok(_api(spark, folder), "custom_task"))
