@@ -32,14 +32,16 @@ def collapse_by_key(df: DataFrame, keys: list[str], columns: list[str], order: l
 
 
 def merge(target: DataFrame | None, changes: DataFrame, keys: list[str], order: list[str],
-          preserve: tuple[str, ...] = ("created_at",), nulls: str = "overwrite") -> tuple[DataFrame, DataFrame]:
+          preserve: tuple[str, ...] = ("created_at",), nulls: str = "overwrite",
+          version: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert ``changes`` into ``target`` on ``keys``.
 
     The change set is first collapsed per key (last non-null per column in ``order``).
     Matched rows take every non-key, non-preserved column from the change (a null in
     the change overwrites when ``nulls='overwrite'``, keeps the stored value when
-    ``'keep'``); unmatched changes are inserted; null keys never match.  Returns the
-    merged table and a one-row frame of (inserted, updated) counts.
+    ``'keep'``); unmatched changes are inserted; null keys never match.  With ``version``, a
+    matched row changes only if that column's new value differs from the stored one, or none
+    is stored.  Returns the merged table and a one-row frame of (inserted, updated) counts.
     """
     value_cols = [c for c in changes.columns if c not in keys and c not in order]
     collapsed = collapse_by_key(changes, keys, value_cols, order).drop("rows")
@@ -54,6 +56,11 @@ def merge(target: DataFrame | None, changes: DataFrame, keys: list[str], order:
         ch = collapsed.filter(~key_null).select(*keys, *[F.col(c).alias("_c_" + c) for c in value_cols],
                                                 F.lit(True).alias("_cin"))
         joined = t.join(ch, keys, "full_outer")
+        applies = F.col("_cin").isNotNull()
+        if version:
+            stored_version = F.col("_t_" + version) if version in cols else F.lit(None)
+            applies = applies & (F.col("_tin").isNull() | stored_version.isNull()
+                                 | F.coalesce(F.col("_c_" + version) != stored_version, F.lit(False)))
         out = [F.col(k) for k in keys]
         for c in sorted(set(cols) | set(value_cols), key=lambda x: (cols + value_cols).index(x)):
             stored = F.col("_t_" + c) if c in cols else F.lit(None)
@@ -61,13 +68,13 @@ def merge(target: DataFrame | None, changes: DataFrame, keys: list[str], order:
                 new = F.col("_c_" + c)
                 if nulls == "keep":
                     new = F.coalesce(new, stored)
-                value = F.when(F.col("_cin").isNotNull(), new).otherwise(stored)
+                value = F.when(applies, new).otherwise(stored)
             elif c in value_cols:
                 value = F.when(F.col("_tin").isNotNull(), stored).otherwise(F.col("_c_" + c))
             else:
                 value = stored
             out.append(value.alias(c))
-        action = (F.when(F.col("_cin").isNull(), "keep")
+        action = (F.when(~applies, "keep")
                   .when(F.col("_tin").isNull(), "insert").otherwise("update"))
         merged = joined.select(*out, action.alias("_action"))
         null_rows = collapsed.filter(key_null).withColumn("_action", F.lit("insert"))
@@ -95,16 +102,6 @@ def align_to(batch: DataFrame, target_schema: T.StructType) -> DataFrame:
     return batch.select(*out, *extras)
 
 
-def append(batch: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append with additive schema evolution (Parquet ``mergeSchema`` on read); empty input writes nothing."""
-    if batch.isEmpty():
-        return
-    writer = batch.write.mode("append").option("mergeSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def lenient_filter(df: DataFrame, conditions: list[tuple[str, str, object]]) -> DataFrame:
     """AND of (column, op, literal).  With a numeric literal the column is read as a number and a
     null or non-numeric value counts as 0; with text the comparison is exact and null never matches.

@@ -1,8 +1,9 @@
-"""Table and topic sinks: partitioned appends, versioned keyed merges and broker-layout files.
+"""Table and topic sinks: aligned appends, keyed merges and broker-layout files.
 
-Without a transactional table format, a keyed merge writes the merged table to a new
-version folder and never overwrites a folder that is being read; readers take the
-latest complete version (a ``_SUCCESS`` marker is written last).
+Tables are Parquet folders.  A merged table is partitioned by a hash of its keys, and a merge
+replaces only the partitions that hold changed keys (Spark's dynamic partition overwrite).
+Lost executors are safe.  Folders are swapped one by one at the end, so a table that is read
+during merges, or whose merges may lose their driver, needs a table format with transactions.
 """
 
 from __future__ import annotations
@@ -11,54 +12,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tables
+from ..session import checkpoint_dir
 
+# Name of a merged table's partition column; the number of buckets follows.
+BUCKET_PREFIX = "_bucket_of_"
 
-def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append with additive schema evolution, keeping the table's partition columns."""
-    tables.append(df, path, partition_by)
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` with the columns of all its files, or None when there is none yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
-def complete_versions(spark: SparkSession, path: str, name: str = "version") -> list[int]:
-    """Numbers of the folders ``name=N`` under ``path``, on any file system, whose write has finished."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(path)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return []
-    folders = [f.getPath() for f in files.listStatus(root) if f.getPath().getName().startswith(f"{name}=")]
-    return sorted(int(f.getName().partition("=")[2]) for f in folders if files.exists(hadoop.Path(f, "_SUCCESS")))
 
+def _partition_columns(stored: DataFrame, path: str) -> list[str]:
+    """Partition columns of a stored table, from the folders above one of its files."""
+    file = stored.select(F.input_file_name()).first()
+    folders = file[0].rpartition(path.rstrip("/").rpartition("/")[2] + "/")[2].split("/")[:-1] if file else []
+    return [f.partition("=")[0] for f in folders]
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete version of a merged table, or None when it does not exist yet."""
-    versions = complete_versions(spark, path)
-    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
 
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows, cast to the types of the stored columns; new columns are added.
 
-def bucket(col: str, buckets: int):
-    """A bounded hash bucket of a key, for partitioning without one folder per key."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    The partitioning of a stored table wins over ``partition_by``.  An empty batch writes nothing.
+    Read the table with ``read_stored`` to see the columns of every batch.
+    """
+    if df.isEmpty():
+        return
+    stored = read_stored(df.sparkSession, path)
+    if stored is not None:
+        partition_by = _partition_columns(stored, path)
+        df = tables.align_to(df, stored.schema)
+        df = df.withColumns({c: F.lit(None).cast(stored.schema[c].dataType) for c in partition_by if c not in df.columns})
+    df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a merged table, or None when it does not exist yet."""
+    stored = read_stored(spark, path)
+    return None if stored is None else stored.drop(*[c for c in stored.columns if c.startswith(BUCKET_PREFIX)])
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], order: list[str],
-               preserve: tuple[str, ...] = ("created_at",), nulls: str = "overwrite",
-               bucket_by: str | None = None, buckets: int = 64) -> DataFrame:
-    """Merge ``changes`` into the table at ``path`` (created on first use) as a new version.
+               preserve: tuple[str, ...] = ("created_at",), nulls: str = "overwrite", version: str | None = None,
+               buckets: int = 64) -> DataFrame:
+    """Merge ``changes`` into the table at ``path`` (see ``tables.merge``), created on first use.
 
-    Returns (inserted, updated) counts.  Re-applying the same change set produces an equal table.
+    Only the buckets of changed keys are read and rewritten.  A new table gets ``buckets`` buckets and keeps
+    that number.  Returns (inserted, updated) counts.  Applying the same changes again gives an equal table;
+    rows without a key are the exception, since they never match.
     """
-    target = read_latest(spark, path)
-    if target is not None and "_bucket" in target.columns:
-        target = target.drop("_bucket")
-    merged, counts = tables.merge(target, changes, keys, order, preserve, nulls)
-    merged = merged.drop("_action")
-    out = f"{path}/version={max(complete_versions(spark, path), default=0) + 1}"
-    writer_df = merged.withColumn("_bucket", bucket(bucket_by, buckets)) if bucket_by else merged
-    writer = writer_df.write.mode("overwrite")
-    if bucket_by:
-        writer = writer.partitionBy("_bucket")
-    writer.parquet(out)
-    return counts
+    checkpoint_dir(spark)
+    stored = read_stored(spark, path)
+    bucket = f"{BUCKET_PREFIX}{buckets}"
+    if stored is not None:
+        bucket = next(c for c in stored.columns if c.startswith(BUCKET_PREFIX))
+        buckets = int(bucket.removeprefix(BUCKET_PREFIX))
+        changes = tables.align_to(changes, stored.drop(bucket).schema)
+    number = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    target = None
+    if stored is not None:
+        changed = [r[0] for r in changes.select(number).distinct().collect()]  # at most ``buckets`` numbers
+        target = stored.filter(F.col(bucket).isin(changed)).drop(bucket)
+    merged, _ = tables.merge(target, changes, keys, order, preserve, nulls, version)
+    merged = merged.checkpoint()  # the files it reads are about to be replaced
+    (merged.drop("_action").withColumn(bucket, number).hint("rebalance", bucket)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(path))
+    return merged.agg(F.count_if(F.col("_action") == "insert").alias("inserted"),
+                      F.count_if(F.col("_action") == "update").alias("updated"))
 
 
 def write_topic_files(messages: DataFrame, path: str) -> None:

@@ -41,4 +41,4 @@ def test_merges_at_a_uri_keep_all_rows(spark, tmp_path):
     path = f"file://{tmp_path}/merged"
     for key in ("a", "b", "c"):
         sinks.merge_into(spark, path, spark.createDataFrame([(key, 1)], "id string, seq int"), ["id"], ["seq"]).collect()
-    assert sorted(r.id for r in sinks.read_latest(spark, path).collect()) == ["a", "b", "c"]
+    assert sorted(r.id for r in sinks.read_merged(spark, path).collect()) == ["a", "b", "c"]
