@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.clean import v_bool, v_date_text, v_id, v_int, v_str
 from ..functions.text import blank_null
+from ..session import checkpoint_dir
 from . import snapshots as S
+from .project import handler
 
 
 def _vstruct(*names: str) -> str:
@@ -231,10 +233,15 @@ def link_rows(docs: DataFrame) -> DataFrame:
         v_int(link["stateId"]).alias("state_id"),
         F.lit(0).cast("bigint").alias("accessed_count"),
         F.lit(None).cast("string").alias("last_accessed"),
+        *[F.col(x) for x in ("response_id", "fetched_at") if x in docs.columns],
     )
     return out.filter(F.col("link_id").isNotNull())
 
 
+LINK_COLUMNS = ["link_id", "assignment_id", "project_id", "link_code", "url", "notification_access_method", "country_id",
+                "state_id", "accessed_count", "last_accessed"]
+
+
 # ---------------------------------------------------------------- media and video
 
 def media_rows(snaps: DataFrame) -> DataFrame:
@@ -270,7 +277,8 @@ def video_rows(snaps: DataFrame) -> DataFrame:
     items = F.transform("_items", lambda x: _as(x, VIDEO))
     match = F.filter(items, lambda x: v_id(x["claimId"]) == F.col("request_key"))
     chosen = F.coalesce(F.get(match, 0), F.get(items, 0))
-    df = snaps.select("request_key", chosen.alias("_v")).filter(F.col("_v").isNotNull())
+    times = [x for x in ("response_id", "fetched_at") if x in snaps.columns]
+    df = snaps.select("request_key", *times, chosen.alias("_v")).filter(F.col("_v").isNotNull())
     v = F.col("_v")
     first, last = v_str(v["claimRepFirstName"]), v_str(v["claimRepLastName"])
     joined = blank_null(F.concat_ws(" ", first, last))
@@ -297,6 +305,7 @@ def video_rows(snaps: DataFrame) -> DataFrame:
         v_int(v["companyId"]).alias("company_id"),
         v_str(v["companyName"]).alias("company_name"),
         v_str(v["guid"]).alias("guid"),
+        *times,
     )
 
 
@@ -359,3 +368,34 @@ def mfn_overrides(ok_events: DataFrame, projects: DataFrame) -> DataFrame:
     return both.select("project_id", "doc_mfn", "event_mfn",
                        F.coalesce("event_mfn", "doc_mfn").alias("master_file_name"),
                        F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def rows_of_events(events: DataFrame, api: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each entity table that kept project events yield, looked up in the current snapshots.
+
+    ``events`` needs event_type, project_id, media_id and task_assignment_id.  Merged tables carry
+    fetched_at and response_id, the order of their changes.
+    """
+    checkpoint_dir(events.sparkSession)
+    ids = events.select(handler("event_type").alias("handler"), "project_id", "media_id",
+                        F.col("task_assignment_id").try_cast("bigint").alias("assignment_id")).distinct().checkpoint()
+    projects = ids.filter(F.col("handler").isin("project", "project_update")).select("project_id").distinct()
+    docs = task_docs(S.current_ok(api, "custom_task"))
+    tasks = task_rows(docs).join(ids.filter(F.col("handler") == "task"), "assignment_id", "left_semi")
+    used_docs = docs.join(tasks.select("request_key"), "request_key", "left_semi")
+    pdocs = project_docs(S.current_ok(api, "project"))
+    contacts = contact_rows(pdocs.join(projects, pdocs["request_key"] == projects["project_id"], "left_semi"), used_docs)
+    media = media_rows(S.current_ok(api, "project_media"))
+    videos = video_rows(S.current_ok(api, "video_collaboration"))
+    order = ["fetched_at", "response_id"]
+    return {
+        "projects": project_rows(pdocs).join(projects, "project_id", "left_semi").select(*PROJECT_ROW_COLUMNS, *order),
+        "contacts": contacts.select(*CONTACT_COLUMNS),
+        "media": media.join(ids.filter(F.col("handler") == "media"), ["project_id", "media_id"], "left_semi")
+                      .select(*MEDIA_COLUMNS),
+        "tasks": tasks.select(*TASK_COLUMNS, *order),
+        "task_templates": template_rows(used_docs),
+        "external_links": link_rows(used_docs),
+        "video_collab": videos.join(ids.filter(F.col("handler") == "video"), "project_id", "left_semi")
+                              .filter(F.col("video_collaboration_id").isNotNull()),
+    }

@@ -39,6 +39,13 @@ def enrichment_tasks(valid: DataFrame, labels: DataFrame) -> DataFrame:
                     *([F.col("topic")] if "topic" in valid.columns else [])))
 
 
+def project_enrichment_tasks(kept: DataFrame) -> DataFrame:
+    """One lookup task per kept project event, with the ids that its lookups need."""
+    return kept.select("partition", "offset", "trace_id", "event_type", "project_id", "media_id", "task_assignment_id",
+                       "video_collaboration_id", "master_file_name", F.col("timestamp").alias("created_at"),
+                       F.lit(0).alias("retry_count"))
+
+
 def ingest_counts(parsed: DataFrame, labels: DataFrame) -> DataFrame:
     """accepted / rejected / skipped / duplicate counts that sum to the distinct input."""
     ok = F.col("verdict") == "ok"

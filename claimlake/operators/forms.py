@@ -199,35 +199,115 @@ def tracked_tasks(task_events: DataFrame, submissions: DataFrame, task_id: int =
                       has_form.alias("has_form"), has_form.alias("outbox"))
 
 
-def vendor_orders(submissions: DataFrame) -> DataFrame:
-    """Nested vendor order per submission: insured, adjuster, cabinet sections and linear feet."""
-    def yn(c):
-        return F.when(F.col(c).isNull(), "No").when(F.col(c), "yes").otherwise("no")
-
-    def section(prefix: str, has_counter: bool):
-        fields = [yn(f"{prefix}_cabinets_damaged").alias("damaged"),
-                  yn(f"{prefix}_cabinets_detached").alias("detached"),
-                  F.col(f"{prefix}_face_frames_doors_drawers_available").alias("face_frames_available"),
-                  yn(f"{prefix}_face_frames_doors_drawers_damaged").alias("face_frames_damaged"),
-                  yn(f"{prefix}_finished_end_panels_damaged").alias("end_panels_damaged"),
-                  F.col(f"num_damaged_{prefix}_boxes").alias("damaged_boxes"),
-                  F.col(f"{prefix}_cabinets_lf").alias("linear_feet")]
-        if has_counter:
-            fields.append(F.col(f"{prefix}_counter_type").alias("counter_type"))
-        return F.struct(*fields)
-
+# Image types of a vendor order, by question key: the vendor's 13 image slots, then the questions of
+# the current form, which ask for one photo per cabinet section.
+IMAGE_TYPES = {
+    "overview_photos": "overview",
+    "lower_cabinet_box": "low_overview",
+    "lower_face_frames_doors_drawers": "low_face",
+    "lower_cabinet_end_panels": "low_end",
+    "upper_cabinet_box": "upp_overview",
+    "upper_face_frames_doors_drawers": "upp_face",
+    "upper_cabinet_end_panels": "upp_end",
+    "full_height_cabinet_box": "fh_overview",
+    "full_height_face_frames_doors_drawers": "fh_face",
+    "full_height_end_panels": "fh_end",
+    "island_cabinet_box": "isl_overview",
+    "island_face_frames_doors_drawers": "isl_face",
+    "island_cabinet_end_panels": "isl_end",
+    "overview_of_the_kitchen": "overview",
+    "photo_of_lower_cabinet_damage": "low_overview",
+    "photo_of_upper_cabinet_damage": "upp_overview",
+    "photo_of_the_pantry": "fh_overview",
+    "photo_of_the_island": "isl_overview",
+}
+
+# Fields that the vendor's order format gives to cabinet damage, and the submission column of each.
+REPAIR_FIELDS = {
+    "damage_description": "damage_description",
+    "upper_cabinets_damaged": "upper_cabinets_damaged",
+    "upper_cabinets_damaged_count": "num_damaged_upper_boxes",
+    "upper_cabinets_detached": "upper_cabinets_detached",
+    "upper_faces_frames_doors_drawers_available": "upper_face_frames_doors_drawers_available",
+    "upper_faces_frames_doors_drawers_damaged": "upper_face_frames_doors_drawers_damaged",
+    "upper_end_panels_damaged": "upper_finished_end_panels_damaged",
+    "lower_cabinets_damaged": "lower_cabinets_damaged",
+    "lower_cabinets_damaged_count": "num_damaged_lower_boxes",
+    "lower_cabinets_detached": "lower_cabinets_detached",
+    "lower_faces_frames_doors_drawers_available": "lower_face_frames_doors_drawers_available",
+    "lower_faces_frames_doors_drawers_damaged": "lower_face_frames_doors_drawers_damaged",
+    "lower_end_panels_damaged": "lower_finished_end_panels_damaged",
+    "lower_cabinets_counter_top_type": "lower_counter_type",
+    "full_height_cabinets_damaged": "full_height_cabinets_damaged",
+    "full_height_pantry_cabinets_damaged_count": "num_damaged_full_height_boxes",
+    "full_height_pantry_cabinets_detached": "full_height_cabinets_detached",
+    "full_height_frames_doors_drawers_available": "full_height_face_frames_doors_drawers_available",
+    "full_height_frames_doors_drawers_damaged": "full_height_face_frames_doors_drawers_damaged",
+    "full_height_end_panels_damaged": "full_height_finished_end_panels_damaged",
+    "island_cabinets_damaged": "island_cabinets_damaged",
+    "island_cabinets_damaged_count": "num_damaged_island_boxes",
+    "island_cabinets_detached": "island_cabinets_detached",
+    "island_frames_doors_drawers_available": "island_face_frames_doors_drawers_available",
+    "island_frames_doors_drawers_damaged": "island_face_frames_doors_drawers_damaged",
+    "island_end_panels_damaged": "island_finished_end_panels_damaged",
+    "island_cabinets_counter_top_type": "island_counter_type",
+    "other_details_and_instructions": "additional_notes",
+}
+LENGTH_FIELDS = {
+    "upper_cabinets_linear_ft": "upper_cabinets_lf",
+    "lower_cabinets_linear_ft": "lower_cabinets_lf",
+    "full_height_cabinets_linear_ft": "full_height_cabinets_lf",
+    "island_cabinets_linear_ft": "island_cabinets_lf",
+    "counter_top_linear_ft": "countertops_lf",
+}
+
+
+def _repair_value(column: str) -> Column:
+    """An unanswered question counts as no, none or empty text; availability is told in words."""
+    c = F.col(column)
+    if column.endswith("_available"):
+        return F.when(c.isNull(), "No").when(F.lower(strip(c)).isin("yes", "true", "1"), "yes").otherwise("no")
+    return F.coalesce(c, {"boolean": F.lit(False), "int": F.lit(0), "string": F.lit("")}[column_type(column)])
+
+
+def vendor_orders(submissions: DataFrame, images: DataFrame, carrier_id: str = "", subscription_id: str = "") -> DataFrame:
+    """The order a repair vendor expects for each submission, as JSON in the vendor's format.
+
+    It holds the insured, the adjuster, the linked images of known type in form order, the damage of all four
+    cabinet sections, and lengths in feet (null when not measured).  Images of other questions and images
+    without a link are left out.
+    """
+    types = F.create_map(*[F.lit(x) for pair in IMAGE_TYPES.items() for x in pair])
+    usable = images.withColumn("image_type", F.try_element_at(types, F.col("question_key"))).filter(
+        F.col("image_type").isNotNull() & (F.col("url") != ""))
+    place = F.struct("group_pos", "question_pos", "display_order", "image_type", "url")
+    per_form = usable.groupBy("assignment_id").agg(F.array_sort(F.collect_list(place)).alias("_images"))
+    rows = submissions.join(per_form, "assignment_id", "left")
+    chosen = F.transform("_images", lambda x: F.struct(x["image_type"].alias("image_type"), x["url"].alias("url")))
+
+    def text(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+    def blank(*names: str) -> list[Column]:
+        return [F.lit("").alias(n) for n in names]
+
+    nothing = F.lit(None).cast("string")
+    name = F.concat_ws(" ", *[F.when(F.col(c) != "", F.col(c)) for c in ("customer_first_name", "customer_last_name")])
     order = F.struct(
-        F.col("assignment_id").alias("assignmentId"), F.col("project_id").alias("projectId"),
-        F.struct(F.col("customer_first_name").alias("firstName"), F.col("customer_last_name").alias("lastName"),
-                 F.col("customer_email").alias("email"), F.col("customer_phone").alias("phone")).alias("insured"),
-        F.struct(F.col("assignor_email").alias("email")).alias("adjuster"),
-        section("lower", True).alias("lowerCabinets"), section("upper", False).alias("upperCabinets"),
-        F.struct(yn("full_height_cabinets_damaged").alias("damaged"),
-                 F.col("full_height_cabinets_lf").alias("linear_feet")).alias("fullHeightCabinets"),
-        section("island", True).alias("islandCabinets"),
-        F.col("countertops_lf").alias("countertopLinearFeet"),
-        F.col("damage_description").alias("damageDescription"))
-    return submissions.select("assignment_id", "project_id", F.to_json(order).alias("payload"))
+        F.lit(carrier_id).alias("carrier_id"), F.lit(subscription_id).alias("subscription_id"),
+        text("assignment_id").alias("integration_test_id"),
+        text("project_id").alias("claim_number"), text("project_id").alias("external_claim_id"),
+        *blank("cat_code"), F.lit("Other").alias("claim_type"),
+        text("damage_description").alias("claim_type_other_description"), nothing.alias("loss_type"),
+        F.col("date_assigned").alias("loss_date"), F.lit("one_hour").alias("service_level"),
+        F.struct(name.alias("name"), *blank("street_number", "street_name", "city", "state", "zip_code"),
+                 nothing.alias("country")).alias("insured"),
+        F.struct(F.lit(carrier_id).alias("carrier_id"), *blank("adjuster_id", "first_name", "last_name", "phone"),
+                 text("assignor_email").alias("email")).alias("adjuster"),
+        F.coalesce(chosen, F.array().cast("array<struct<image_type:string,url:string>>")).alias("images"),
+        F.struct(*[_repair_value(c).alias(f) for f, c in REPAIR_FIELDS.items()]).alias("cabinet_repair_specs"),
+        F.struct(*[F.col(c).alias(f) for f, c in LENGTH_FIELDS.items()]).alias("opinion_replacement_value_specs"))
+    return rows.select("assignment_id", "project_id", F.to_json(order, {"ignoreNullFields": "false"}).alias("payload"))
 
 
 # Media descriptions always included in a mitigation submission.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +13,11 @@ from ..operators import enrich
 from ..operators import entities as ent
 from ..operators import snapshots as S
 from ..operators import tables
+from ..session import checkpoint_dir
+from ..sources import entity_tables
 from ..sources.tables import read_table
 from .common import utc
+from .project import project_kept
 
 
 def _api(spark, folder):
@@ -60,7 +67,7 @@ def task_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_rows(spark: SparkSession, folder: str) -> DataFrame:
     """External portal links of current task documents."""
-    return ent.link_rows(task_docs(spark, folder))
+    return ent.link_rows(task_docs(spark, folder)).select(*ent.LINK_COLUMNS)
 
 
 def media_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +77,8 @@ def media_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The video session chosen per project."""
-    return ent.video_rows(S.current_ok(_api(spark, folder), "video_collaboration"))
+    rows = ent.video_rows(S.current_ok(_api(spark, folder), "video_collaboration"))
+    return rows.drop("response_id", "fetched_at")
 
 
 def enrich_video(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,62 +201,19 @@ def custom_handlers(spark: SparkSession, folder: str) -> DataFrame:
                       H.id_rows("video", "video_collaboration_id", "project_id"))
     # A later registration replaces the earlier handler of this type.
     registry.register("mfn_refs", ["PROJECT_MFN_ADDED"], H.id_rows("master_file", "master_file_name"))
-    from ..session import checkpoint_dir
-
     checkpoint_dir(spark)
     # Parsed once and checkpointed: every handler branch reads the same materialised events.
     events = _ok_project_events(spark, folder).drop("_r", "_p", "value", "key", "headers").checkpoint(eager=True)
     return registry.run(events)
 
 
-# Write mode and merge keys of the seven project entity tables.
-ENTITY_TABLES = {
-    "projects": ("merge", ["project_id"]),
-    "contacts": ("append", []),
-    "media": ("append", []),
-    "tasks": ("merge", ["assignment_id"]),
-    "task_templates": ("conditional_merge", ["task_id"]),
-    "external_links": ("merge", ["link_id"]),
-    "video_collab": ("merge", ["video_collaboration_id"]),
-}
-
-
 def project_entity_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Entity rows each kept project event yields, per table, with its write mode and merge keys.
+    """Writes the entity rows of all kept project events to the seven entity tables, and counts each table.
 
-    Events are enriched from the current snapshots (joins on project, assignment and media
-    id); merge tables count rows after collapsing per key, append tables count every row.
+    The tables go to a new folder under the checkpoint folder.
     """
-    from ..operators import project as proj
-    from .project import project_kept
-
-    ev = project_kept(spark, folder).withColumn("handler", proj.handler("event_type"))
-    ev = ev.withColumn("assignment_id", F.col("task_assignment_id").try_cast("bigint"))
-    pdocs, tdocs = project_docs(spark, folder), task_docs(spark, folder)
-    projects_ev = ev.filter(F.col("handler").isin("project", "project_update")).select("project_id").distinct()
-    tasks_ev = ev.filter(F.col("handler") == "task").select("assignment_id").distinct()
-    media_ev = ev.filter(F.col("handler") == "media").select("project_id", "media_id").distinct()
-    video_ev = ev.filter(F.col("handler") == "video").select("project_id").distinct()
-    tasks = ent.task_rows(tdocs).join(tasks_ev, "assignment_id", "left_semi")
-    task_docs_used = tdocs.join(tasks.select("request_key").distinct(), "request_key", "left_semi")
-    sets = {
-        "projects": ent.project_rows(pdocs).join(projects_ev, "project_id", "left_semi"),
-        "contacts": ent.contact_rows(pdocs.join(projects_ev.withColumnRenamed("project_id", "request_key"),
-                                                "request_key", "left_semi"), task_docs_used),
-        "media": media_table(spark, folder).join(media_ev, ["project_id", "media_id"], "left_semi"),
-        "tasks": tasks,
-        "task_templates": ent.template_rows(task_docs_used),
-        "external_links": ent.link_rows(task_docs_used),
-        "video_collab": video_rows(spark, folder).join(video_ev, "project_id", "left_semi"),
-    }
-    parts = []
-    for name, rows in sets.items():
-        mode, keys = ENTITY_TABLES[name]
-        counted = (rows.select(*keys).distinct() if keys else rows.select(F.lit(1).alias("_x")))
-        parts.append(counted.agg(F.count("*").cast("bigint").alias("rows"))
-                     .select(F.lit(name).alias("table"), F.lit(mode).alias("write_mode"),
-                             F.lit(",".join(keys)).alias("merge_keys"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    events = project_kept(spark, folder).select("event_type", "project_id", "media_id", "task_assignment_id", "timestamp")
+    tables_folder = os.path.join(checkpoint_dir(spark), f"entity-tables-{uuid.uuid4().hex}")
+    newest = events.agg(F.max("timestamp")).first()[0] or datetime.fromtimestamp(0)
+    entity_tables.write(ent.rows_of_events(events, _api(spark, folder)), tables_folder, 0, newest, buckets=8)
+    return entity_tables.counts(spark, tables_folder)

@@ -52,7 +52,7 @@ def cabinet_form_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Nested vendor order per completed cabinet submission."""
-    return fm.vendor_orders(submissions(spark, folder))
+    return fm.vendor_orders(submissions(spark, folder), _images(spark, folder))
 
 
 def mitigation_submissions(spark: SparkSession, folder: str) -> DataFrame:

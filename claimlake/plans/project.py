@@ -43,6 +43,11 @@ def project_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return proj.project_event_rows(project_kept(spark, folder))
 
 
+def project_enrichment_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """One lookup task per kept project event."""
+    return feed.project_enrichment_tasks(project_kept(spark, folder))
+
+
 def collapse_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Last non-null value per column and project in arrival order."""
     parsed = project_parsed(spark, folder)

@@ -49,6 +49,11 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch into its own folder; a replayed batch overwrites the same folder."""
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{path}/batch={batch_id}")
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of a merged table, or None when it does not exist yet."""
     stored = read_stored(spark, path)

@@ -14,9 +14,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import entities, feed
 from ..operators import estimate as est
-from ..operators import feed
 from ..operators import project as proj
+from ..sources import entity_tables
+from ..sources.sinks import write_batch
 from ..sources.tables import ENVELOPE_SCHEMA, distinct_envelopes
 from .repeats import mark_repeats
 
@@ -29,14 +31,6 @@ def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", options: d
     return reader.schema(ENVELOPE_SCHEMA).format(fmt).load(source)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch into its own folder; a replayed batch overwrites the same folder."""
-    writer = df.write.mode("overwrite").option("mergeSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(path, f"batch={batch_id}"))
-
-
 def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                           options: dict | None = None, **trigger):
     """Continuous load of every valid estimate event into the flattened event table."""
@@ -44,11 +38,11 @@ def estimate_event_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = est.parse_estimate_events(distinct_envelopes(batch)).persist()
-        _write_batch(est.event_table(parsed), table, batch_id, ["event_date"])
+        write_batch(est.event_table(parsed), table, batch_id, ["event_date"])
         rejected = parsed.filter(F.col("verdict") != "ok").select("topic", "partition", "offset",
                                                                    F.col("verdict").alias("reason"))
         bad_time = est.bad_time_rows(parsed).select("topic", "partition", "offset", "reason")
-        _write_batch(rejected.unionByName(bad_time), quarantine, batch_id)
+        write_batch(rejected.unionByName(bad_time), quarantine, batch_id)
         parsed.unpersist()
 
     return (read_feed(spark, source, fmt, options).writeStream.foreachBatch(run)
@@ -63,8 +57,8 @@ def estimate_ingest_stream(spark: SparkSession, source: str, sink: str, checkpoi
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # a second read would run the stateful step again
         parsed = est.parse_estimate_events(distinct_envelopes(batch))
-        _write_batch(feed.enrichment_tasks(est.valid_events(parsed), batch), tasks_path, batch_id)
-        _write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"),
+        write_batch(feed.enrichment_tasks(est.valid_events(parsed), batch), tasks_path, batch_id)
+        write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"),
                      rejects_path, batch_id)
         batch.unpersist()
 
@@ -82,9 +76,9 @@ def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint
         batch = batch.persist()  # a second read would run the stateful step again
         parsed = proj.with_trace(proj.parse_project_events(distinct_envelopes(batch)))
         kept = batch.filter("kept").select("partition", "offset")
-        _write_batch(proj.project_event_rows(proj.ok_events(parsed).join(kept, ["partition", "offset"], "left_semi")),
+        write_batch(proj.project_event_rows(proj.ok_events(parsed).join(kept, ["partition", "offset"], "left_semi")),
                      table, batch_id, ["event_date"])
-        _write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"), quarantine,
+        write_batch(parsed.filter(F.col("verdict") != "ok").select("partition", "offset", "verdict"), quarantine,
                      batch_id)
         batch.unpersist()
 
@@ -92,6 +86,25 @@ def project_event_stream(spark: SparkSession, source: str, sink: str, checkpoint
     return _deduplicated(parsed, F.col("trace_id"), run, checkpoint, trigger)
 
 
+def project_entity_stream(spark: SparkSession, source: str, lookups: str, sink: str, checkpoint: str,
+                          fmt: str = "parquet", options: dict | None = None, **trigger):
+    """Keeps the seven project entity tables in ``sink`` current.
+
+    Each batch of new project events is looked up in the snapshot table at ``lookups``, read anew for every batch.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a second read would run the stateful step again
+        newest = batch.filter("kept").agg(F.max("timestamp")).first()[0]
+        if newest is not None:
+            events = proj.ok_events(proj.parse_project_events(distinct_envelopes(batch.filter("kept"))))
+            rows = entities.rows_of_events(events, batch.sparkSession.read.parquet(lookups))
+            entity_tables.write(rows, sink, batch_id, newest)
+        batch.unpersist()
+
+    parsed = proj.with_trace(proj.parse_project_events(read_feed(spark, source, fmt, options)))
+    return _deduplicated(parsed, F.col("trace_id"), run, checkpoint, trigger)
+
+
 def _deduplicated(parsed: DataFrame, trace: Column, run, checkpoint: str, trigger: dict):
     """Start a stream that hands each batch of envelopes, with ``kept``, to ``run``."""
     return (mark_repeats(parsed, trace, feed.DEDUP_TTL_SECONDS).writeStream.foreachBatch(run)

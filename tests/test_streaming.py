@@ -74,3 +74,28 @@ def test_project_stream_equals_batch(spark, data_dir):
     streamed = spark.read.parquet(os.path.join(sink, "events")).select(*cols)
     batch = project_ingest(spark, folder).select(*cols)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_entity_tables_of_a_stream_equal_the_batch_and_survive_a_replay(spark, data_dir):
+    from claimlake.plans.entities import project_entity_load
+    from claimlake.sources import entity_tables, sinks
+
+    folder = os.path.join(data_dir, "sf0.001")
+    run = tempfile.mkdtemp(prefix="claimlake-stream-")
+    src = os.path.join(run, "source")
+    os.makedirs(src)
+    shutil.copy(os.path.join(folder, "project_messages.parquet"), os.path.join(src, "part-0.parquet"))
+    sink, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+
+    def load():
+        lookups = os.path.join(folder, "api_responses.parquet")
+        ingest.project_entity_stream(spark, src, lookups, sink, ckpt).awaitTermination()
+        return {name: sorted(map(str, sinks.read_merged(spark, os.path.join(sink, name)).collect()))
+                for name in entity_tables.TABLES}
+
+    first = load()
+    assert {r.table: r.rows for r in project_entity_load(spark, folder).collect()} == {n: len(r) for n, r in first.items()}
+    commits = os.path.join(ckpt, "commits")  # as after a crash between the writes of the batch and its commit
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    assert first["projects"] and load() == first
