@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from claimlake.llm.pii import BASE, find_personal_data
 
@@ -69,5 +70,36 @@ def test_found_identifiers_lead_to_further_patterns(spark):
     assert all(found[i] == [] for i in range(26, 44) if i != 35)
 
 
+def test_planted_identifiers_are_found_along_a_chain_of_contexts(spark):
+    def code(step, i):
+        return f"{'KQXZ'[step]}{'-' * (step + 1)}{1000 * step + i}"  # each step has a shape of its own
+
+    rows = [f"please write to me.{i}@mail.example.com today" for i in range(20)]
+    rows += [f"please write to {code(0, i)} today" for i in range(8)]
+    planted = len(rows) - 8
+    long_word = "x" * 100
+    for step in range(1, 4):  # each context shares its first codes with the one before
+        rows += [f"see {long_word} office{step} {code(step - 1, i)} ends" for i in range(8)]
+        rows += [f"see {long_word} office{step} {code(step, i)} ends" for i in range(8)]
+    clean = [f"{a}{b} {b}{a} {n} sheep" for n in (12, 30, 1999) for a in "abcde" for b in "fghij"]
+    docs = spark.createDataFrame(list(enumerate(rows + clean)), "doc_id long, text string")
+    found = {r.doc_id: len(r.found) for r in find_personal_data(docs).collect()}
+    caught = sum(found[i] == 1 for i in range(planted, len(rows)))
+    assert caught >= 0.9 * (len(rows) - planted)
+    assert not any(found[i] for i in range(len(rows), len(found)))
+
+
+def test_time_grows_in_line_with_a_text(spark):
+    def seconds(words):
+        text = " ".join(f"call +1 (212) 555-{i % 9000 + 1000} or a{i}" for i in range(words // 6))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        assert len([s for s in find_personal_data(docs).first().found if s.kind == "phone"]) == words // 6
+        return time.perf_counter() - start
+
+    seconds(600)  # first code generation
+    assert seconds(80_000) < 4 * seconds(20_000) + 5
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
