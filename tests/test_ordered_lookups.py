@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from claimlake.operators import enrich, metrics, ops
+from claimlake.operators.ordered import along
 from pyspark.sql import functions as F
 
 START = datetime(2025, 5, 1, 22, tzinfo=timezone.utc)
@@ -96,3 +97,13 @@ def test_text_after_a_json_value_is_no_json(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = df.select("i", json.parse_object("t").isNotNull().alias("object"), json.parse("t").isNotNull().alias("value")).collect()
     assert [r.i for r in found if r.object] == [r.i for r in found if r.value] == [0, 5]
+
+
+def test_a_long_bucket_is_read_once(spark):
+    """One bucket holds 100,000 made-up rows; reading its rest anew for each row would take minutes."""
+    points = spark.range(100_000).selectExpr("0 as k", "id as at")
+    probes = spark.range(0, 100_000, 10).selectExpr("0 as k", "id as at")
+    found = along(points, probes, ["k"], "at", F.col("at"), F.min, lambda at: at * 0, after=True)
+    assert found.filter("found = at").count() == 10_000
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedfollowing" not in plan
