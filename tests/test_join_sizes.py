@@ -46,6 +46,7 @@ def entity_rows(spark, folder):
 
 
 JOBS = [
+    transfers.max_timestamp,
     project.project_ingest,
 ]
 
