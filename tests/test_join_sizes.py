@@ -47,6 +47,7 @@ def entity_rows(spark, folder):
 
 JOBS = [
     transfers.max_timestamp,
+    project.project_enrichment_tasks,
     project.project_ingest,
 ]
 
