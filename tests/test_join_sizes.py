@@ -48,6 +48,7 @@ def entity_rows(spark, folder):
 JOBS = [
     transfers.max_timestamp,
     project.project_enrichment_tasks,
+    entity_rows,
     project.project_ingest,
 ]
 
