@@ -50,6 +50,7 @@ JOBS = [
     project.project_enrichment_tasks,
     entity_rows,
     project.project_ingest,
+    estimate.dedup_events,
 ]
 
 
