@@ -182,7 +182,7 @@ def running_sum(df: DataFrame, key: str, time_col: str, order: list, value, unit
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(wk), F.lit(0))).drop("_t")
     wb = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = b.withColumn("_local", F.sum("_v").over(wb))
-    joined = summed.join(offsets, [summed[key].eqNullSafe(offsets[key]),
+    joined = summed.join(offsets.hint("merge"), [summed[key].eqNullSafe(offsets[key]),
                                    summed["_bucket"].eqNullSafe(offsets["_bucket"])], "left")
     return joined.select(*[summed[c] for c in df.columns], (F.col("_offset") + F.col("_local")).alias(out))
 

@@ -51,7 +51,7 @@ def numbered(steps: DataFrame) -> DataFrame:
     """
     order = [F.col("at").asc_nulls_last(), F.col("kind_no"), F.col("detail").asc_nulls_first()]
     first = steps.groupBy("trace_id").agg(F.min("at").alias("_first"))
-    placed = ordered_positions(steps, "trace_id", "at", order).join(first, "trace_id")
+    placed = ordered_positions(steps, "trace_id", "at", order).join(first.hint("merge"), "trace_id")
     kinds = F.array(*[F.lit(k) for k in KINDS])
     return placed.select(
         "trace_id", F.col("position").cast("int").alias("step"), "at", F.get(kinds, F.col("kind_no")).alias("kind"), "detail",

@@ -51,6 +51,7 @@ JOBS = [
     entity_rows,
     project.project_ingest,
     estimate.dedup_events,
+    failures.trace_timeline,
 ]
 
 
