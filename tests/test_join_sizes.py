@@ -52,6 +52,7 @@ JOBS = [
     project.project_ingest,
     estimate.dedup_events,
     failures.trace_timeline,
+    estimate.estimate_download_tasks,
 ]
 
 
