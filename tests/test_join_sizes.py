@@ -53,6 +53,7 @@ JOBS = [
     estimate.dedup_events,
     failures.trace_timeline,
     estimate.estimate_download_tasks,
+    estimate.estimate_ingest,
 ]
 
 
