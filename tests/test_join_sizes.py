@@ -54,6 +54,7 @@ JOBS = [
     failures.trace_timeline,
     estimate.estimate_download_tasks,
     estimate.estimate_ingest,
+    rules.status_triggers,
 ]
 
 
