@@ -55,6 +55,7 @@ JOBS = [
     estimate.estimate_download_tasks,
     estimate.estimate_ingest,
     rules.status_triggers,
+    estimate.encode_messages,
 ]
 
 
