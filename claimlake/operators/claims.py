@@ -58,6 +58,7 @@ def overview(events: DataFrame, resolved: DataFrame, projects: DataFrame, tasks:
 
     ``stored`` holds the (``trace_id``, ``media_id``) of stored attachments.  Each side is reduced to
     one row per key before it is joined, so neither a busy claim nor a repeated row multiplies counts.
+    All sides grow with the input, so their joins ask for a sorted merge: none is sent to every task.
     """
     ev = events.filter(F.col("claim_number") != "").select("claim_number", "trace_id", "ingested_at", "status_subtype")
     latest = F.struct("ingested_at", "trace_id", "status_subtype")
@@ -66,13 +67,13 @@ def overview(events: DataFrame, resolved: DataFrame, projects: DataFrame, tasks:
     claims = traces.groupBy("claim_number").agg(
         F.count("trace_id").alias("events"), F.min("_first").alias("first_event_at"), F.max("_last").alias("last_event_at"),
         F.max("_latest")["status_subtype"].alias("last_subtype"))
-    files = (traces.select("claim_number", "trace_id").join(stored.select("trace_id", "media_id").distinct(), "trace_id")
+    files = (traces.select("claim_number", "trace_id").join(stored.select("trace_id", "media_id").distinct().hint("merge"), "trace_id")
              .groupBy("claim_number").agg(F.count_distinct("media_id").alias("_stored")))
     work = tasks.groupBy("project_id").agg(F.count("*").alias("_tasks"), F.count_if(F.col("status") == "COMPLETED").alias("_completed"))
     about = projects.select("project_id", F.col("status").alias("project_status"), "master_file_name")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
-    return (claims.join(resolved, "claim_number", "left").join(about, "project_id", "left").join(work, "project_id", "left")
-            .join(files, "claim_number", "left")
+    return (claims.join(resolved.hint("merge"), "claim_number", "left").join(about.hint("merge"), "project_id", "left")
+            .join(work.hint("merge"), "project_id", "left").join(files.hint("merge"), "claim_number", "left")
             .select("claim_number", "events", "first_event_at", "last_event_at", "last_subtype", "project_id", "project_status",
                     "master_file_name", zero("_tasks").alias("tasks"), zero("_completed").alias("tasks_completed"),
                     zero("_stored").alias("attachments_stored")))

@@ -56,6 +56,7 @@ JOBS = [
     estimate.estimate_ingest,
     rules.status_triggers,
     estimate.encode_messages,
+    claims.claim_overview,
 ]
 
 
