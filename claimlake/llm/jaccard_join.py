@@ -32,7 +32,7 @@ from claimlake.llm.frames import saved, tasks, texts
 WIDTH = 5  # words in a shingle
 PERCENT = 80  # least similarity of a link
 FEW, ALL = 10, PERCENT  # percent of a set's tokens posted beyond the plain prefix: to drop out, to rank
-_BLOCK_DOCS, _BLOCK_TOKENS = 256, 400_000  # sets compared at once
+_BLOCK_DOCS, _BLOCK_TOKENS = 1024, 1_000_000  # a group is compared by pairs of such blocks, so each text is sent once for each block
 _CLASS = np.uint64(0x1FF)  # the low bits of a set's key hold its size class
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -303,16 +303,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.min(F.when(F.col("turn") == 0, F.col("component"))).alias("low"),
         F.min(F.when(F.col("turn") == 1, F.col("component"))).alias("high")).dropna()
 
-    members = rest.join(groups, "key")
+    members = rest.select("doc_id", "key", "n").distinct().join(groups, "key")  # texts follow when all sets have their place
     sizes = members.groupBy("low", "high").agg(F.count("*").alias("docs"), F.sum("n").alias("tokens")).filter("docs > 1")
     blocks = F.greatest(F.ceil(F.col("docs") / _BLOCK_DOCS), F.ceil(F.col("tokens") / _BLOCK_TOKENS))
     placed = members.join(sizes.withColumn("blocks", blocks), ["low", "high"])
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = placed.select("doc_id", "text", "low", "high", block.alias("block"),
+    placed = placed.select("doc_id", "key", "low", "high", block.alias("block"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
-    placed = placed.select("doc_id", "text", "low", "high", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    placed = placed.select("doc_id", "key", "low", "high", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
     bucket = F.pmod(F.xxhash64("low", "high", "i", "j"), F.lit(8 * buckets))
-    links = placed.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_verify, _EDGES)
+    placed = rest.select("doc_id", "key", "text").join(placed.withColumn("bucket", bucket), ["doc_id", "key"])
+    links = placed.groupBy("bucket").applyInArrow(_verify, _EDGES)
 
     found = components(links).select(F.col("node").alias("first"), "component")
     classes = firsts.join(found, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))

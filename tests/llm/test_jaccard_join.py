@@ -1,4 +1,5 @@
 import random
+import uuid
 
 from claimlake.llm import jaccard_join
 
@@ -74,3 +75,19 @@ def test_empty_table_gives_no_rows(spark):
 def test_words_are_equal_for_any_block_size():
     text = " ".join(_made_up_texts()[0:5]).encode()
     assert (jaccard_join.word_hashes(text, 16) == jaccard_join.word_hashes(text)).all()
+
+
+def test_a_large_family_is_sent_once(spark, monkeypatch, tmp_path):
+    """600 made-up texts that differ in their last word make one block, so each is read for comparison once."""
+    verify, folder = jaccard_join._verify, str(tmp_path)
+
+    def counted(table):
+        with open(f"{folder}/{uuid.uuid4()}", "w") as f:
+            f.write(str(table.num_rows))
+        return verify(table)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counted)
+    shared = " ".join(f"word{k}" for k in range(60))
+    found = jaccard_join.near_copies(spark.createDataFrame([(i, f"{shared} end{i}") for i in range(600)], "doc_id long, text string"))
+    assert [r[0] for r in found.select("component_id").distinct().collect()] == [0]
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 600
