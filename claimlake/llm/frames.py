@@ -24,6 +24,21 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and about one in sixteen of the others.
+
+    A join after it then moves few rows in vain.  Every task gets two bytes for each row of ``wanted``, which is
+    read twice and should be saved.
+    """
+    maps = 1 + wanted.count() // 2048  # of 32,768 bits each
+    bit = F.pmod(F.xxhash64(key), F.lit(maps * 32768)) + 1
+    number, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = wanted.groupBy(number.alias("_map")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_map", number).join(F.broadcast(bits), "_map")
+    return found.filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session is dealt to; buckets of work grow with it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

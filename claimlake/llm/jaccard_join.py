@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimlake.llm.components import components
-from claimlake.llm.frames import saved, tasks, texts
+from claimlake.llm.frames import likely, saved, tasks, texts
 
 WIDTH = 5  # words in a shingle
 PERCENT = 80  # least similarity of a link
 FEW, ALL = 10, PERCENT  # percent of a set's tokens posted beyond the plain prefix: to drop out, to rank
-_BLOCK_DOCS, _BLOCK_TOKENS = 1024, 1_000_000  # a group is compared by pairs of such blocks, so each text is sent once for each block
+_BLOCK_DOCS, _BLOCK_TOKENS = 1024, 1_000_000  # the sets that are compared at once with as many others
+# A large group is dealt to shares of some blocks, and each text is sent once for each share.  There are at most _SHARES of
+# them, or as many as hold _BLOCKS blocks each.
+_SHARES, _BLOCKS = 8, 4
 _CLASS = np.uint64(0x1FF)  # the low bits of a set's key hold its size class
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -224,52 +227,87 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def linked_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i < j) of all sets that link, by the size of every intersection."""
-    sizes = np.array([len(x) for x in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def linked_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``sets`` and ``others`` of all that link, by the size of every intersection; without ``others``, i < j in ``sets``."""
+    both_sides = sets + (others or [])
+    start = len(sets) if others else 0  # where the second side starts
+    sizes = np.array([len(x) for x in both_sides], np.int64)
+    owner = np.repeat(np.arange(len(both_sides)), sizes)
+    _, token, times = np.unique(np.concatenate(both_sides), return_inverse=True, return_counts=True)
     many = times[token] > 1
     token = (np.cumsum(times > 1) - 1)[token[many]]
     owner = owner[many]
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
-    both = np.zeros((len(sets), len(sets)), np.float64)
-    step = max(1, 8_000_000 // len(sets))
+    both = np.zeros((len(sets), len(both_sides) - start), np.float64)
+    step = max(1, 8_000_000 // len(both_sides))
     for at in range(0, int(token[-1]) + 1 if len(token) else 0, step):
         low, high = np.searchsorted(token, [at, at + step])
-        has = np.zeros((len(sets), min(step, int(token[high - 1]) - at + 1)), np.float32)
+        has = np.zeros((len(both_sides), min(step, int(token[high - 1]) - at + 1)), np.float32)
         has[owner[low:high], token[low:high] - at] = 1
-        both += has @ has.T
-    union = sizes[:, None] + sizes[None, :] - both
-    return np.nonzero(np.triu((100 * both >= PERCENT * union) & (union > 0), 1))
+        both += has[:len(sets)] @ has[start:].T
+    union = sizes[:len(sets), None] + sizes[None, start:] - both
+    linked = (100 * both >= PERCENT * union) & (union > 0)
+    return np.nonzero(linked if others else np.triu(linked, 1))
 
 
 _EDGES = "a long, b long"
 
 
+def _reached(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions, the least one that it reaches by links."""
+    root = np.arange(n)
+    while len(left):
+        before = root.copy()
+        np.minimum.at(root, left, root[right])
+        np.minimum.at(root, right, root[left])
+        root = root[root]
+        if (before == root).all():
+            break
+    return root
+
+
+def _blocks(sets: list[np.ndarray], start: int, end: int) -> list[tuple[int, int]]:
+    """The positions from ``start`` to ``end``, cut where a block is full."""
+    sizes = np.array([len(x) for x in sets[start:end]], np.int64)
+    full = np.arange(end - start) // _BLOCK_DOCS + (np.cumsum(sizes) - sizes) // _BLOCK_TOKENS
+    cuts = [start, *(start + 1 + np.flatnonzero(np.diff(full))).tolist(), end]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _compared(sets: list[np.ndarray], second: int) -> np.ndarray:
+    """The least position that each set reaches by links: of all sets, or between those before and from ``second``."""
+    found = [np.empty((2, 0), np.int64)]
+    first, other = _blocks(sets, 0, second or len(sets)), _blocks(sets, second, len(sets))
+    for a, b in first:
+        for c, d in other:
+            if second or a <= c:
+                left, right = linked_pairs(sets[a:b], None if a == c else sets[c:d])
+                root = _reached(d - c + b - a, left, right + (0 if a == c else b - a))  # a few links stand for all
+                moved = np.flatnonzero(root != np.arange(len(root)))
+                at = np.concatenate((np.arange(a, b), np.arange(c, d)))
+                found.append(np.stack((at[moved], at[root[moved]])))
+    return _reached(len(sets), *np.concatenate(found, 1))
+
+
 def _verify(table: pa.Table) -> pa.Table:
-    """Links inside each pair of blocks, as edges from every set to the first of its component."""
-    ids = table["doc_id"].to_numpy()
+    """Links inside each pair of shares, as edges from every set to the first of its component."""
+    ids, share = table["doc_id"].to_numpy(), table["share"].to_numpy()
     texts_ = table["text"].cast(pa.binary())
     pair = np.stack([table[c].to_numpy() for c in ("low", "high", "i", "j")], 1)
-    order = np.lexsort((ids, *pair.T))
+    order = np.lexsort((ids, share, *pair.T))
     starts = np.flatnonzero(np.concatenate(([True], (pair[order][1:] != pair[order][:-1]).any(1))))
     a, b = [], []
     for rows in np.split(order, starts[1:]):
-        left, right = linked_pairs([shingle_set(texts_[int(r)].as_py() or b"") for r in rows]) if len(rows) > 1 else ((), ())
-        root = np.arange(len(rows))
-        while len(left):  # the least position spreads along links
-            before = root.copy()
-            np.minimum.at(root, left, root[right])
-            np.minimum.at(root, right, root[left])
-            root = root[root]
-            if (before == root).all():
-                break
-        moved = np.flatnonzero(root != np.arange(len(rows)))
-        a.append(ids[rows[moved]])
-        b.append(ids[rows[root[moved]]])
-    return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
+        second = int(np.argmax(share[rows] != share[rows[0]]))  # 0 for a single share
+        alone = second == 0 and pair[rows[0], 2] != pair[rows[0], 3]  # the other share is empty
+        if len(rows) > 1 and not alone:
+            root = _compared([shingle_set(texts_[int(r)].as_py() or b"") for r in rows], second)
+            moved = np.flatnonzero(root != np.arange(len(rows)))
+            a.append(ids[rows[moved]])
+            b.append(ids[rows[root[moved]]])
+    a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (a, b))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _postings(rows: DataFrame, buckets: int, slack: int) -> GroupedData:
@@ -297,7 +335,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     buckets = tasks(spark)
     plausible = _postings(rows, buckets, FEW).applyInArrow(_plausible, "key long")
     firsts_left = firsts.filter("first is not null").join(plausible, "key", "left_semi")
-    rest = saved(rows.join(firsts_left.select(F.col("first").alias("doc_id"), "key", "n"), "doc_id"))
+    firsts_left = saved(firsts_left.select(F.col("first").alias("doc_id"), "key", "n"))
+    rest = saved(likely(rows, firsts_left, "doc_id").join(firsts_left, "doc_id"))  # most texts drop out where they are read
     groups = components(_postings(rest, buckets, ALL).applyInArrow(_links, "turn int, a long, b long"), ["turn"])
     groups = groups.groupBy(F.col("node").alias("key")).agg(
         F.min(F.when(F.col("turn") == 0, F.col("component"))).alias("low"),
@@ -306,11 +345,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     members = rest.select("doc_id", "key", "n").distinct().join(groups, "key")  # texts follow when all sets have their place
     sizes = members.groupBy("low", "high").agg(F.count("*").alias("docs"), F.sum("n").alias("tokens")).filter("docs > 1")
     blocks = F.greatest(F.ceil(F.col("docs") / _BLOCK_DOCS), F.ceil(F.col("tokens") / _BLOCK_TOKENS))
-    placed = members.join(sizes.withColumn("blocks", blocks), ["low", "high"])
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = placed.select("doc_id", "key", "low", "high", block.alias("block"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
-    placed = placed.select("doc_id", "key", "low", "high", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    shares = F.greatest(F.least(blocks, F.lit(_SHARES)), F.ceil(blocks / _BLOCKS))
+    placed = members.join(sizes.withColumn("shares", shares), ["low", "high"])
+    share = F.pmod(F.xxhash64("doc_id"), F.col("shares"))
+    placed = placed.select("doc_id", "key", "low", "high", share.alias("share"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("with"))
+    placed = placed.select("doc_id", "key", "low", "high", "share", F.least("share", "with").alias("i"), F.greatest("share", "with").alias("j"))
     bucket = F.pmod(F.xxhash64("low", "high", "i", "j"), F.lit(8 * buckets))
     placed = rest.select("doc_id", "key", "text").join(placed.withColumn("bucket", bucket), ["doc_id", "key"])
     links = placed.groupBy("bucket").applyInArrow(_verify, _EDGES)

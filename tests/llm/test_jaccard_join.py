@@ -1,7 +1,10 @@
 import random
 import uuid
 
+import numpy as np
+
 from claimlake.llm import jaccard_join
+from claimlake.llm.frames import likely, saved
 
 
 def _shingles(text):
@@ -91,3 +94,46 @@ def test_a_large_family_is_sent_once(spark, monkeypatch, tmp_path):
     found = jaccard_join.near_copies(spark.createDataFrame([(i, f"{shared} end{i}") for i in range(600)], "doc_id long, text string"))
     assert [r[0] for r in found.select("component_id").distinct().collect()] == [0]
     assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 600
+
+
+def test_a_very_large_family_is_sent_eight_times_at_most(spark, monkeypatch, tmp_path):
+    """140 made-up texts in 20 blocks: each is read for comparison once for each of eight shares."""
+    verify, folder = jaccard_join._verify, str(tmp_path)
+
+    def counted(table):
+        with open(f"{folder}/{uuid.uuid4()}", "w") as f:
+            f.write(str(table.num_rows))
+        return verify(table)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counted)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_DOCS", 7)
+    shared = " ".join(f"word{k}" for k in range(60))
+    found = jaccard_join.near_copies(spark.createDataFrame([(i, f"{shared} end{i}") for i in range(140)], "doc_id long, text string"))
+    assert [r[0] for r in found.select("component_id").distinct().collect()] == [0]
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 140 * 8
+
+
+def test_blocks_within_shares_find_all_links(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_DOCS", 4)
+    rng = random.Random(5)
+    base, sets = list(range(60)), []
+    for i in range(50):  # a made-up chain of edits, shuffled
+        base[rng.randrange(60)] = 100 + i
+        sets.append(np.array(sorted(base), np.uint64))
+    sets += [np.arange(1000 * k, 1000 * k + 60, dtype=np.uint64) for k in range(1, 5)]
+    rng.shuffle(sets)
+    together = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if together(sets[i], sets[j])]
+    for second in (0, 23):
+        crossing = np.array([x for x in links if second == 0 or x[1] < second <= x[0]]).T
+        assert (jaccard_join._compared(sets, second) == jaccard_join._reached(len(sets), *crossing)).all()
+
+
+def test_likely_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id * 7 - 50 as doc_id", "'x' as text")
+    wanted = saved(rows.filter("doc_id % 10 = 0").select("doc_id"))
+    found = likely(rows, wanted, "doc_id")
+    assert found.columns == rows.columns
+    assert found.join(wanted, "doc_id", "left_semi").count() == wanted.count()
+    assert found.count() < wanted.count() + 18_000 / 10
+    assert likely(rows, saved(wanted.limit(0)), "doc_id").count() == 0
