@@ -110,9 +110,11 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.expr("substring(text, 1, length(text) - wanted)"), "start").alias("edited"))
     edited = with_fingerprint(edited, "edited", "changed").select("doc_id", F.sha2("edited", 256).alias("edited_sha256"), "changed")
 
+    # The next document's fingerprint is sent here too, which is less than sending all results to it.
     own = prints.select("doc_id", "own")
-    after = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return edited.join(links, "doc_id").join(own, "doc_id").join(after, "next_id").select(
+    before = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to")).distinct()
+    after = own.join(before, "doc_id").select(F.col("to").alias("doc_id"), F.col("own").alias("next"))
+    return edited.join(links, "doc_id").join(own, "doc_id").join(after, "doc_id").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", _written("own").alias("fingerprint"),
         _written("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
         likeness("own", "next").alias("near_next"))

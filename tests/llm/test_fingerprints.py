@@ -53,3 +53,9 @@ def test_repeats_are_numbered(spark):
 
 def test_empty_table(spark):
     assert compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_results_are_not_sent_to_the_next_document(spark, capsys):
+    compare_with_edits(spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc_id" in plan and "hashpartitioning(next_id" not in plan
