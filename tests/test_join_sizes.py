@@ -1,10 +1,11 @@
 """Tables that grow with the input are joined by sorted merges, never sent whole to every task."""
 
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from claimlake.operators.dedup import ttl_dedup
 from claimlake.operators.entities import rows_of_events
 from claimlake.plans import claims, estimate, failures, project, rules, transfers
 from claimlake.sources.tables import ENVELOPE_SCHEMA, read_table
@@ -60,6 +61,23 @@ JOBS = [
 ]
 
 
+def test_saved_steps_broadcast_nothing(spark, tmp_path, monkeypatch, capsys):
+    """The dedup saves its steps on the way, so the plan of its result does not show their joins."""
+    days = [("t", AT + timedelta(days=d), 0, d) for d in range(4)]
+    spark.createDataFrame(days, "k string, at timestamp, p int, o long").write.parquet(f"{tmp_path}/days")
+    rows = spark.read.parquet(f"{tmp_path}/days")  # files, as Spark takes the sizes of saved tables from them
+    save = type(rows).checkpoint
+
+    def explained(df, *args, **kwargs):
+        df.explain()
+        return save(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(rows), "checkpoint", explained)
+    assert ttl_dedup(rows, "k", "at", ["p", "o"]).filter("kept").count() == 4
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 4 and "Broadcast" not in plans  # recurring keys, next times, chain and links
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
 def test_no_growing_table_is_broadcast(spark, folder, job, capsys):
     job(spark, folder).explain()
